@@ -39,6 +39,10 @@ class DailyTable:
         spark = self.folder.spark
         return spark.read.schema(ddl(self.schema)).parquet(*paths) if paths else small_table(spark, [], self.schema)
 
+    def with_stored_neighbours(self, rows: DataFrame) -> DataFrame:
+        """``rows`` together with the stored rows of the same days, in the columns of ``rows``."""
+        return rows.unionByName(self.read(self.days_of(rows)).select(*rows.columns))
+
     def includes(self, increment: int) -> bool:
         """Whether the stream increment with that number has been applied."""
         return increment <= self._state()["increment"]

@@ -15,6 +15,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def qualified_path(self) -> str:
         """The absolute path, with its file system's scheme."""
         file_system, path = self._resolve()
