@@ -64,7 +64,7 @@ def local_date(instant: Column | str) -> Column:
 
 def weekday_name(number: Column) -> Column:
     """English name of the weekday numbered from 1 (Monday) to 7 (Sunday)."""
-    return F.element_at(F.lit(list(WEEKDAYS)), number)
+    return F.get(F.lit(list(WEEKDAYS)), number - 1)
 
 
 def calendar_fields(instant: Column | str) -> dict[str, Column]:

@@ -1,6 +1,6 @@
 """Which columns a delay model may use, and how they are encoded from training rows alone."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
@@ -117,10 +117,13 @@ class Encoding:
         """Whether any training row had any weather measure."""
         return any(scaling.observed for scaling in self.scalings if scaling.column in MEASURES)
 
-    def stages(self, *, with_weather: bool = True) -> list[Transformer]:
-        """The stages that turn raw columns into a ``features`` vector."""
+    def stages(self, *, with_weather: bool = True, as_positions: Collection[str] = ()) -> list[Transformer]:
+        """The stages that turn raw columns into a ``features`` vector.
+
+        The categorical features named in ``as_positions`` enter it as one position, not as indicators.
+        """
         inputs = [
-            *(f"{name}_indicators" for name in self.category_counts),
+            *(f"{name}_place" if name in as_positions else f"{name}_indicators" for name in self.category_counts),
             *(standardised_name(name) for name in self.features.numeric if with_weather or name not in MEASURES),
         ]
         return [*self.pipeline.stages, VectorAssembler(inputCols=inputs, outputCol="features")]

@@ -3,21 +3,23 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from delaylens.storage.scratch import materialize
 
-MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 250_000
 
 
-def lay_out(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+def task_count(spark: SparkSession, row_count: int, min_rows_per_task: int) -> int:
+    """A task per core; fewer if they would hardly pay for their start, more if they would grow too large."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // min_rows_per_task)
+    return max(1, worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK))
+
+
+def lay_out(rows: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
     """Checkpoint ``rows`` in even partitions, placed and ordered by their unique ``key``.
 
     Seeded sampling works per partition and position. Fixing both makes a fit independent of how the
-    input was stored, and lets a task that is retried draw the same sample. Small inputs get few
-    partitions, because every pass pays for every task.
+    input was stored, and lets a task that is retried draw the same sample.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, row_count // MIN_ROWS_PER_TASK), math.ceil(row_count / MAX_ROWS_PER_TASK))
     return materialize(rows.repartition(partitions, *key).sortWithinPartitions(*key))
