@@ -54,12 +54,12 @@ def utc_text(instant: Column | str) -> Column:
 
 def local_clock(instant: Column | str) -> Column:
     """What a local clock shows at ``instant``, as a timestamp without time zone."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), utc_clock(instant))
+    return utc_clock(_shifted_to_local(instant))
 
 
 def local_date(instant: Column | str) -> Column:
     """The local calendar date at ``instant``."""
-    return local_clock(instant).cast("date")
+    return F.date_from_unix_date(time_slice(_shifted_to_local(instant), timedelta(days=1)).cast("int"))
 
 
 def weekday_name(number: Column) -> Column:
@@ -69,12 +69,11 @@ def weekday_name(number: Column) -> Column:
 
 def calendar_fields(instant: Column | str) -> dict[str, Column]:
     """Local ``date``, ``hour``, ``weekday`` and ``weekend`` at ``instant``."""
-    clock = local_clock(instant)
-    date = clock.cast("date")
+    date = local_date(instant)
     weekday_number = F.weekday(date) + 1
     return {
         "date": date,
-        "hour": F.hour(clock),
+        "hour": F.pmod(time_slice(_shifted_to_local(instant), timedelta(hours=1)), 24).cast("int"),
         "weekday": weekday_name(weekday_number),
         "weekend": weekday_number >= 6,
     }
@@ -86,3 +85,8 @@ def day_period(hour: Column) -> Column:
     for name, (first, last) in DAY_PERIODS.items():
         period = period.when(hour.between(first, last), name)
     return period.otherwise("off_peak")
+
+
+def _shifted_to_local(instant: Column | str) -> Column:
+    """The instant at which a clock in UTC shows what a local one shows at ``instant``."""
+    return F.from_utc_timestamp(instant, LOCAL_ZONE)

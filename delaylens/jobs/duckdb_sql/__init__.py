@@ -8,16 +8,21 @@ from importlib import resources
 
 
 def standalone_sql(name: str) -> str:
-    """The query in ``name.sql``, preceded by the queries that it builds on."""
+    """The query in ``name.sql``, ready to run."""
+    return with_definitions(f"SELECT * FROM {name}")
+
+
+def with_definitions(query: str) -> str:
+    """``query``, preceded by the queries in this folder that it builds on."""
     files = (file for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
     texts = {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
     steps: dict[str, str] = {}
 
-    def include(step: str) -> None:
-        for used in re.findall(r"(?:FROM|JOIN) (\w+)", texts[step]):
-            if used in texts and used not in steps:
-                include(used)
-        steps[step] = f"{step} AS MATERIALIZED (\n{texts[step]})"
+    def define_tables_of(sql: str) -> None:
+        for name in re.findall(r"(?:FROM|JOIN) (\w+)", sql):
+            if name in texts and name not in steps:
+                define_tables_of(texts[name])
+                steps[name] = f"{name} AS MATERIALIZED (\n{texts[name]})"
 
-    include(name)
-    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
+    define_tables_of(query)
+    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM ({query})" if steps else query

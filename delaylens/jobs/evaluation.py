@@ -61,6 +61,11 @@ def group_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmarks.segment_improvement(benchmark_metrics_by_group(spark, data_dir), GROUP_MEDIAN)
 
 
+def benchmark_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the group median's test residuals in forty equal bins, to show the tail that it cannot predict."""
+    return benchmarks.residual_histogram(materialize(_test_predictions(spark, data_dir)), GROUP_MEDIAN)
+
+
 def benchmark_fold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit both medians in each validation window and set their errors side by side."""
     return benchmarks.fold_benchmarks(_split(spark, data_dir))

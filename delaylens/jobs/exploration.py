@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from delaylens.jobs.inputs import Inputs
 from delaylens.jobs.integration import store_with_dataset, stored_dataset
 from delaylens.operators.profile import missingness
+from delaylens.operators.reshape import widen
 from delaylens.plans import exploration, geography
 from delaylens.schemas import DELAY, JOURNEY_KEY, require_columns
 from delaylens.storage.results import Release, ResultStore
@@ -31,13 +32,20 @@ TABLES = {
     "sample_coverage": exploration.sample_coverage,
 }
 
+# Tables that are also written as NAME_wide: what gives the rows, what the columns, and what the cells.
+WIDE_FORMS = {
+    "hour_mode_summary": ("hour", "transport_mode", "avg_predicted_delay_min"),
+    "weekday_city_heatmap": ("city", "weekday_number", "delayed_5min_share_pct"),
+    "sample_balance": ("city", "transport_mode", "observations"),
+}
+
 
 def explore(store: ResultStore) -> DataFrame:
     """Stage: publish every descriptive table of the stored dataset; return the overview."""
     dataset = stored_dataset(store)
     with store.publish(JOB) as release:
         release.write_all({name: partial(build, dataset) for name, build in TABLES.items()})
-        _write_wide_hours(release)
+        _write_wide_forms(release)
     return release.read("overview")
 
 
@@ -80,7 +88,7 @@ def hour_mode_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Follow each mode's delay over the hours of the day; also saved with one column per mode."""
     with ResultStore(spark, out_dir).publish("hour_mode_summary") as release:
         release.write("hour_mode_summary", exploration.hour_mode_summary(Inputs(spark, data_dir).observations))
-        _write_wide_hours(release)
+        _write_wide_forms(release)
     return release.read("hour_mode_summary")
 
 
@@ -140,5 +148,6 @@ def approx_distinct_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.approximate_journey_stops(Inputs(spark, data_dir)["departure_snapshots"])
 
 
-def _write_wide_hours(release: Release) -> None:
-    release.write("hour_mode_wide", exploration.hour_mode_wide(release.read("hour_mode_summary")))
+def _write_wide_forms(release: Release) -> None:
+    written = [name for name in WIDE_FORMS if name in release.tables]
+    release.write_all({f"{name}_wide": partial(widen, release.read(name), *WIDE_FORMS[name]) for name in written})

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from delaylens.plans.dataset import attach_weather
 from delaylens.plans.observations import select_observations
 from delaylens.plans.readings import best_readings, raw_candidates, snapshot_candidates
-from delaylens.schemas import InputError
+from delaylens.schemas import DEPARTURE_SNAPSHOTS, InputError
+from delaylens.sources.snapshot_files import departure_records, weather_records
 from delaylens.sources.tables import read_table
+from delaylens.storage.scratch import materialize
 
 # The tables that can supply each kind of input.
 SUPPLIERS = {
@@ -28,7 +30,7 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = read_table(self.spark, self.data_dir, name)
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def require_rows(self, *kinds: str) -> None:
@@ -54,3 +56,17 @@ class Inputs:
     def dataset(self) -> DataFrame:
         """The observations with their weather."""
         return attach_weather(self.observations, self.readings)
+
+    def _open(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+
+class SnapshotFileInputs(Inputs):
+    """Inputs whose departure and weather snapshots come from the runs' CSV files, not from tables."""
+
+    def _open(self, name: str) -> DataFrame:
+        if name == "departure_snapshots":
+            return materialize(departure_records(self["snapshot_files"]).select(*DEPARTURE_SNAPSHOTS))
+        if name == "weather_snapshots":
+            return weather_records(self["snapshot_files"]).withColumnRenamed("weather_source_batch", "batch_id")
+        return super()._open(name)

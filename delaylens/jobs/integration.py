@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.functions.times import minutes_between, utc_instant
-from delaylens.jobs.inputs import Inputs
+from delaylens.jobs.inputs import Inputs, SnapshotFileInputs
 from delaylens.operators.asof import asof_join
 from delaylens.plans import dataset, observations
 from delaylens.schemas import ANALYSIS_DATASET, DELAY, DELAYED, JOURNEY_KEY, MEASURES, READING_KEY, require_columns
@@ -46,6 +46,14 @@ def build_analysis_dataset(spark: SparkSession, data_dir: str, out_dir: str | No
     return integrate(Inputs(spark, data_dir), ResultStore(spark, out_dir))
 
 
+def build_dataset_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and publish the dataset from the runs' CSV snapshot files, for archives that were never tables.
+
+    Every analysis that is then given the same ``out_dir`` works on this dataset.
+    """
+    return integrate(SnapshotFileInputs(spark, data_dir), ResultStore(spark, out_dir))
+
+
 def derive_departure_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every raw board row its delay, lead time, local times and calendar fields."""
     departures = Inputs(spark, data_dir)["departure_snapshots"]

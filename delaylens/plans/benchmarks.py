@@ -20,6 +20,7 @@ from delaylens.operators.errors import (
 from delaylens.operators.lookup import look_up
 from delaylens.operators.ordering import with_sort_order
 from delaylens.operators.reshape import melt
+from delaylens.plans.exploration import minute_histogram
 from delaylens.plans.holdout import DAY, FOLD_FACTS, SEGMENTS, TIME, SplitData, fold_table
 from delaylens.schemas import DELAY
 
@@ -43,12 +44,12 @@ def median_predictions(rows: DataFrame, splits: Sequence[Split]) -> DataFrame:
         values = distribution.value_counts(counts, DELAY, by=by, weight="count")
         return values.groupBy(*by).agg(distribution.quantile(0.5).alias("median"), distribution.size().alias("size"))
 
-    overall = medians(["fold"]).select("fold", F.col("median").alias(prediction_column(BASELINE)))
+    one_per_fold = medians(["fold"]).select("fold", F.col("median").alias(prediction_column(BASELINE)))
     is_reliable = F.expr(" AND ".join([f"size >= {MIN_GROUP_ROWS}", *(f"{name} IS NOT NULL" for name in SEGMENTS)]))
     grouped = medians(keys).select(*keys, F.when(is_reliable, F.col("median")).alias("own_median"))
     later = evaluation_rows(rows, splits, TIME).withColumnRenamed(DELAY, ACTUAL)
     return (
-        look_up(look_up(later, grouped, keys), F.broadcast(overall), ["fold"])
+        look_up(look_up(later, grouped, keys), F.broadcast(one_per_fold), ["fold"])
         .withColumns(
             {
                 prediction_column(GROUP_MEDIAN): F.coalesce("own_median", prediction_column(BASELINE)),
@@ -117,6 +118,11 @@ def fold_stability(fold_metrics: DataFrame, model: str) -> DataFrame:
     )
 
 
+def residual_histogram(predictions: DataFrame, model: str) -> DataFrame:
+    """Actual minus predicted delay in forty equal bins, which shows on which side ``model`` misses."""
+    return minute_histogram(predictions, F.col(ACTUAL) - F.col(prediction_column(model)))
+
+
 def daily_errors(predictions: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per collection date, the summed errors of each pair of models."""
     return paired_error_sums(predictions, ACTUAL, pairs, block=DAY)

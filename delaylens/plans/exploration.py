@@ -8,7 +8,7 @@ from delaylens.functions.times import MICROS_PER_MINUTE, WEEKDAYS
 from delaylens.operators import distribution, profile
 from delaylens.operators.lookup import look_up
 from delaylens.operators.ordering import with_sort_order
-from delaylens.operators.reshape import complete_grid, melt, side_by_side, widen
+from delaylens.operators.reshape import complete_grid, melt, side_by_side
 from delaylens.operators.small import with_every_label
 from delaylens.schemas import DELAY, DELAYED, DELAYED_FROM_MINUTES, JOURNEY_KEY, MEASURES
 
@@ -94,11 +94,6 @@ def hour_mode_summary(observations: DataFrame) -> DataFrame:
     return _with_mode(observations).groupBy("hour", "transport_mode").agg(_size(), _mean_delay(), _delayed_share())
 
 
-def hour_mode_wide(summary: DataFrame) -> DataFrame:
-    """The mean delays of :func:`hour_mode_summary` with a row per hour and a column per mode."""
-    return widen(summary, "hour", "transport_mode", "avg_predicted_delay_min")
-
-
 def weather_summary(dataset: DataFrame) -> DataFrame:
     """Each weather measure as the observations met it: a reading counts once per observation."""
     values = melt(dataset, [], MEASURES, "variable", "measured")
@@ -162,8 +157,9 @@ def sample_balance(observations: DataFrame) -> DataFrame:
 def weather_delay_pairs(dataset: DataFrame) -> DataFrame:
     """All points of the delay-against-weather scatter plots, marking a measure that never varies."""
     pairs = melt(dataset, [*JOURNEY_KEY, DELAY], SCATTER_MEASURES, "variable", "weather_value")
-    flags = pairs.groupBy("variable").agg((F.min("weather_value") == F.max("weather_value")).alias("no_variation"))
-    flagged = look_up(pairs, F.broadcast(flags), ["variable"])
+    is_constant = F.min("weather_value") == F.max("weather_value")
+    one_per_measure = pairs.groupBy("variable").agg(is_constant.alias("no_variation"))
+    flagged = look_up(pairs, F.broadcast(one_per_measure), ["variable"])
     return flagged.select("variable", *JOURNEY_KEY, "weather_value", DELAY, "no_variation")
 
 

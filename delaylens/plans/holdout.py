@@ -102,7 +102,7 @@ def split_summary(data: SplitData) -> DataFrame:
     """Size, time span and delay of both sides, and the collection runs that they share, which must be none."""
     rows = data.labelled
     runs = rows.groupBy("batch_id", "split").agg(F.min(TIME).alias("first"), F.max(TIME).alias("last"))
-    spans = (
+    both_sides = (
         runs.withColumn("shared", F.expr("batch_id IS NOT NULL AND count(*) OVER (PARTITION BY batch_id) > 1"))
         .groupBy("split")
         .agg(
@@ -121,7 +121,7 @@ def split_summary(data: SplitData) -> DataFrame:
             distribution.quantile(0.5).alias("target_median"),
         )
     )
-    return delays.join(F.broadcast(spans), "split").select(
+    return delays.join(F.broadcast(both_sides), "split").select(
         "split",
         F.lit(data.holdout.method).alias("split_method"),
         "row_count",

@@ -65,9 +65,7 @@ def best_board_rows(departures: DataFrame) -> DataFrame:
     The best of two sets of best rows is the best of both sets together, so the function can also
     merge new deliveries into stored results.
     """
-    eligible = departures.select(*DEPARTURE_SNAPSHOTS).where(
-        _all_present(*_IDENTIFYING, "estimated_departure") & in_lead_window()
-    )
+    eligible = departures.where(_all_present(*_IDENTIFYING, "estimated_departure") & in_lead_window())
     undecided = (name for name in DEPARTURE_SNAPSHOTS if name not in (*JOURNEY_KEY, "collection_timestamp"))
     distance = F.abs(_lead_micros() - micros(IDEAL_LEAD))
     return best_per_key(eligible, JOURNEY_KEY, [distance, F.desc("collection_timestamp"), *smallest_first(undecided)])

@@ -13,7 +13,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``data_dir/name.parquet`` in its declared columns and types, failing if any is absent."""
     schema = TABLES[name]
     table = require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), schema, name)
-    return table.selectExpr(*(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in schema.items()))
+    stored = dict(table.dtypes)
+    conversions = {column: F.col(column).cast(kind) for column, kind in schema.items() if stored[column] != kind}
+    return (table.withColumns(conversions) if conversions else table).select(*schema)
 
 
 def read_file_tree(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylens.operators.lookup import look_up
+
 _FORMAT = {
     "header": True,
     "escape": '"',
@@ -15,18 +17,24 @@ _FORMAT = {
 }
 
 # A file with line breaks inside quotes is read by a single task, so files must stay moderate.
-_MAX_RECORDS_PER_FILE = 1_000_000
+MAX_RECORDS_PER_FILE = 250_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with a header. Null is an empty field and empty text is ``""``."""
-    rows.write.options(**_FORMAT, maxRecordsPerFile=_MAX_RECORDS_PER_FILE).csv(path)
+    rows.write.options(**_FORMAT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(path)
 
 
 def write_csv_per_run(rows: DataFrame, path: str) -> None:
-    """Write each collection run to ``path/run=BATCH_ID``: one file, or several for an oversized run."""
-    by_run = rows.withColumn("run", F.col("batch_id")).hint("rebalance", "run")
-    by_run.write.options(**_FORMAT, maxRecordsPerFile=_MAX_RECORDS_PER_FILE).partitionBy("run").csv(path)
+    """Write each collection run to ``path/run=BATCH_ID`` as one file; an oversized run is salted into several.
+
+    The number of tasks is fixed, because creating many small files is slow however few bytes they hold.
+    """
+    file_counts = rows.groupBy("batch_id").agg(F.ceil(F.count("*") / MAX_RECORDS_PER_FILE).alias("_files"))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    by_run = look_up(rows, file_counts, ["batch_id"]).repartition(tasks, "batch_id", salt)
+    by_run.selectExpr(*rows.columns, "batch_id AS run").write.options(**_FORMAT).partitionBy("run").csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

@@ -17,6 +17,9 @@ from delaylens.storage.scratch import new_scratch_folder
 
 log = logging.getLogger(__name__)
 
+# Keeps every file small enough to be fingerprinted in one piece.
+MAX_RECORDS_PER_FILE = 2_000_000
+
 
 @dataclass
 class Release:
@@ -29,7 +32,7 @@ class Release:
     def write(self, name: str, table: DataFrame | Callable[[], DataFrame]) -> DataFrame:
         """Store a table, or the table that a function builds, and return the stored copy."""
         rows = table if isinstance(table, DataFrame) else table()
-        rows.write.parquet((self.folder / name).path)
+        rows.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet((self.folder / name).path)
         self.tables[name] = rows.schema.jsonValue()
         return self.read(name)
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delaylens.operators.reshape import stack
 from delaylens.plans.dataset import attach_weather
 from delaylens.plans.observations import best_board_rows, select_observations
 from delaylens.plans.readings import best_readings
-from delaylens.schemas import ANALYSIS_DATASET, DELAY, JOURNEY_KEY, MEASURES
+from delaylens.schemas import ANALYSIS_DATASET, DELAY, DEPARTURE_SNAPSHOTS, JOURNEY_KEY, MEASURES
 from delaylens.storage.folders import Folder
 from delaylens.storage.scratch import materialize
 from delaylens.streaming.tables import days_served_by, days_serving, journey_table, on_days
@@ -56,22 +56,27 @@ class LiveDataset:
             reachable = on_days("collection_timestamp", days_served_by(new_readings))
             days |= self._dataset.days_of(self._dataset.read().where(reachable))
 
-        stored = self._dataset.read(days)
-        observations = materialize(select_observations(stack([stored, *challengers])))
+        observations = materialize(select_observations(_contenders(self._dataset.read(days), challengers)))
         rebuilt = attach_weather(observations, self._readings.read(days_serving(observations)))
-        self._dataset.replace_days(_with_history(rebuilt, stored, delivery))
+        self._dataset.replace_days(_with_history(rebuilt, delivery))
 
     def read(self) -> DataFrame:
         """The dataset as of the last completed delivery."""
         return self._dataset.read()
 
 
-def _with_history(rebuilt: DataFrame, stored: DataFrame, delivery: int) -> DataFrame:
-    earlier = stored.select(*JOURNEY_KEY, *HISTORY, F.struct(*WATCHED).alias("earlier"))
-    unchanged = F.col("earlier").eqNullSafe(F.struct(*WATCHED))
-    return rebuilt.join(earlier, list(JOURNEY_KEY), "left").withColumns(
+def _contenders(stored: DataFrame, challengers: Sequence[DataFrame]) -> DataFrame:
+    """Stored and new raw rows, at most two per key, each carrying what was ``earlier`` stored for its key."""
+    earlier = F.struct(*HISTORY, F.struct(*WATCHED).alias("watched")).alias("earlier")
+    both = stack([stored.select(*DEPARTURE_SNAPSHOTS, earlier), *challengers])
+    return both.withColumn("earlier", F.max("earlier").over(Window.partitionBy(*JOURNEY_KEY)))
+
+
+def _with_history(rebuilt: DataFrame, delivery: int) -> DataFrame:
+    unchanged = F.col("earlier.watched").eqNullSafe(F.struct(*WATCHED))
+    return rebuilt.withColumns(
         {
-            "first_delivery": F.coalesce("first_delivery", F.lit(delivery)),
-            "last_changed_delivery": F.when(unchanged, F.col("last_changed_delivery")).otherwise(delivery),
+            "first_delivery": F.coalesce("earlier.first_delivery", F.lit(delivery)),
+            "last_changed_delivery": F.when(unchanged, F.col("earlier.last_changed_delivery")).otherwise(delivery),
         }
     )

@@ -14,7 +14,7 @@ from delaylens.storage.scratch import materialize
 from delaylens.streaming import increments
 from delaylens.streaming.tables import days_served_by, reading_table, utc_day
 
-_BOARD_COLUMNS = ("batch_id", *JOURNEY_KEY, "city", "collection_timestamp")
+BOARD_COLUMNS = ("batch_id", *JOURNEY_KEY, "city", "collection_timestamp")
 _MATCH_COLUMNS = (
     "weather_station_abbr",
     "reference_timestamp",
@@ -55,7 +55,7 @@ class LiveWeatherMatches:
 
     def __init__(self, spark: SparkSession, path: str):
         folder = Folder(spark, path)
-        schema = {name: ANALYSIS_DATASET[name] for name in (*_BOARD_COLUMNS, *_MATCH_COLUMNS)}
+        schema = {name: ANALYSIS_DATASET[name] for name in (*BOARD_COLUMNS, *_MATCH_COLUMNS)}
         self._matches = DailyTable(folder / "matches", schema, utc_day("collection_timestamp"))
         self._readings = LiveReadings(spark, (folder / "readings").path)
 
@@ -65,7 +65,7 @@ class LiveWeatherMatches:
         """Consume both streams in one query, so that a single record of progress covers them."""
         arrivals = stack(
             [
-                departures.select(*_BOARD_COLUMNS, F.lit(True).alias("is_board_row")),
+                departures.select(*BOARD_COLUMNS, F.lit(True).alias("is_board_row")),
                 snapshot_candidates(weather_snapshots).withColumn("is_board_row", F.lit(False)),
             ]
         )
@@ -81,5 +81,5 @@ class LiveWeatherMatches:
         new_readings = arrivals.where("NOT is_board_row").select(*SOURCED_READING)
         self._readings.add(new_readings)
         days = self._matches.days_of(new_rows) | days_served_by(new_readings)
-        rows = stack(table.select(*_BOARD_COLUMNS) for table in (new_rows, self._matches.read(days)))
+        rows = stack(table.select(*BOARD_COLUMNS) for table in (new_rows, self._matches.read(days)))
         return attach_weather(rows, self._readings.read(days | {day - 1 for day in days}))
