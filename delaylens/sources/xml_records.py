@@ -20,6 +20,8 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "_broken",
 }
 _PROLOG = r"^\x{FEFF}?(<\?xml\s[^>]*+>)?(\s*+<!DOCTYPE[^>\[]*+>)?"
+_USED_PREFIX = r"(?s)<(?:!--.*?-->|!\[CDATA\[.*?\]\]>|([\w.-]++):)"
+_DECLARED_PREFIX = r"xmlns:([\w.-]++)"
 
 
 @dataclass(frozen=True)
@@ -41,18 +43,20 @@ class XmlLayout:
         paths = [f"{self.record}/{path}" for path in self.fields.values()]
         schema = _schema([*paths, "_text", "_other"]).add("_broken", StringType())
         status = F.col("http_status")
-        parsed = with_computed_once(responses, {"body": F.from_xml(F.when(status == HTTP_OK, wrapped), schema, _OPTIONS)})
+        tree = F.from_xml(F.when(status == HTTP_OK, wrapped), schema, _OPTIONS)
+        parsed = with_computed_once(responses, {"body": tree, "_undeclared": _undeclared_prefixes("body")})
 
         document = F.col("body")
         roots = _length(document[self.record.partition("/")[0]]) + _length(document["_other"])
         stray_text = F.concat_ws("", document["_text"]).rlike(r"\S")
+        is_malformed = document["_broken"].isNotNull() | (roots != 1) | stray_text | (F.size("_undeclared") > 0)
         problem = (
             F.when(status.isNull(), "no response")
             .when(status != HTTP_OK, F.format_string("HTTP status %d", status))
-            .when(document["_broken"].isNotNull() | (roots != 1) | stray_text, "malformed XML")
+            .when(is_malformed, "malformed XML")
         )
         records = F.coalesce(F.when(problem.isNull(), elements(document, self.record)), F.array())
-        return parsed.withColumns({"problem": problem, "records": records}).drop("body")
+        return parsed.withColumns({"problem": problem, "records": records}).drop("body", "_undeclared")
 
     def text(self, record: Column, field: str) -> Column:
         """Untrimmed text of the field's first element; empty text or null if there is none."""
@@ -73,6 +77,12 @@ def has_element(parent: Column, path: str) -> Column:
     return _length(elements(parent, path)) > 0
 
 
+def _undeclared_prefixes(body: str) -> Column:
+    """The element prefixes without a namespace, which Spark's parser lets pass."""
+    used, declared = (F.regexp_extract_all(body, F.lit(pattern)) for pattern in (_USED_PREFIX, _DECLARED_PREFIX))
+    return F.array_except(used, F.array_append(declared, ""))
+
+
 def _length(array: Column) -> Column:
     return F.coalesce(F.array_size(array), F.lit(0))
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from delaylens.schemas import TABLES
 
+Rows = DataFrame | Iterable[Mapping]
+
 
 def records(table: DataFrame) -> list[dict]:
     """The rows as dictionaries, with instants in UTC whatever the machine's time zone."""
@@ -34,19 +36,19 @@ def duckdb_records(sql: str, data_dir: str) -> list[dict]:
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: DataFrame | Iterable[Mapping]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Assert that both sides have the same columns and the same rows, in any order."""
     left, right = (records(side) if isinstance(side, DataFrame) else list(side) for side in (actual, expected))
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
     for got, wanted in zip(sorted(left, key=_order), sorted(right, key=_order)):
         assert set(got) == set(wanted), f"columns differ: {set(got) ^ set(wanted)}"
-        differences = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        differences = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name], tolerance)}
         assert not differences, f"{differences} in {got}"
 
 
-def _same(left, right) -> bool:
+def _same(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, (float, int)):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return _comparable(left) == _comparable(right)
 
 
