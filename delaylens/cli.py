@@ -13,8 +13,8 @@ from delaylens import jobs
 from delaylens.jobs.warehouse import open_warehouse
 from delaylens.schemas import InputError
 from delaylens.session import build_session
-from delaylens.sources.tables import read_file_tree
-from delaylens.storage.csv_files import write_csv
+from delaylens.sources.tables import FILE_TABLES, REGISTERS, read_file_tree, read_register
+from delaylens.storage.csv_files import write_readable_csv
 from delaylens.storage.results import ResultStore
 from delaylens.streaming.departures import DelayWindows, LiveObservations, SnapshotLog
 from delaylens.streaming.increments import read_arrivals
@@ -83,9 +83,16 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--interval", help="for example '1 minute'; by default stop once caught up")
     follow.set_defaults(action=_follow)
 
-    gather = commands.add_parser("gather", help="make an input table from a folder of collected CSV files")
-    gather.add_argument("table", choices=["snapshot_files", "weather_files"])
-    gather.add_argument("folder")
+    export = commands.add_parser("export", help="write the current tables of one result folder as CSV")
+    export.add_argument("result", help="for example 'statistics'")
+    export.add_argument("--out", required=True, help="folder of the published results")
+    export.add_argument("--csv", required=True, metavar="FOLDER", help="gets a subfolder per table")
+    export.add_argument("--decimals", type=int, help="round numbers, halves to even; by default nothing is rounded")
+    export.set_defaults(action=_export)
+
+    gather = commands.add_parser("gather", help="make an input table from collected files or a hand-kept CSV list")
+    gather.add_argument("table", choices=[*FILE_TABLES, *REGISTERS])
+    gather.add_argument("source", help="the folder of collected files, or the CSV file of a register")
     gather.add_argument("--data", required=True, help="folder of the input tables")
     gather.set_defaults(action=_gather)
     return parser
@@ -97,8 +104,10 @@ def _is_job(signature: inspect.Signature) -> bool:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = available_jobs()[options.job]
-    stores_results = "out_dir" in inspect.signature(job).parameters
-    _emit(job(spark, options.data, out_dir=options.out) if stores_results else job(spark, options.data), options)
+    out_dir = inspect.signature(job).parameters.get("out_dir")
+    if out_dir and out_dir.default is out_dir.empty and not options.out:
+        raise InputError(f"{options.job} needs --out")
+    _emit(job(spark, options.data, out_dir=options.out) if out_dir else job(spark, options.data), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -112,12 +121,22 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     live_table(spark, f"{options.out}/{options.table}").follow(*streams, interval=options.interval).awaitTermination()
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    release = ResultStore(spark, options.out).current(options.result)
+    if release is None:
+        raise InputError(f"Nothing has been published as {options.result} in {options.out}")
+    for name in release.tables:
+        write_readable_csv(release.read(name), f"{options.csv}/{name}", options.decimals)
+
+
 def _gather(spark: SparkSession, options: argparse.Namespace) -> None:
-    read_file_tree(spark, options.folder).write.parquet(f"{options.data}/{options.table}.parquet")
+    name, source = options.table, options.source
+    rows = read_register(spark, source, name) if name in REGISTERS else read_file_tree(spark, source)
+    rows.write.parquet(f"{options.data}/{name}.parquet")
 
 
 def _emit(result: DataFrame, options: argparse.Namespace) -> None:
     if options.csv:
-        write_csv(result, options.csv)
+        write_readable_csv(result, options.csv)
     else:
         result.show(truncate=40)

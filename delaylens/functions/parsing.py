@@ -27,12 +27,10 @@ def parse_number(text: Column) -> Column:
 def parse_iso_time(text: Column) -> Column:
     """An ISO 8601 date and time, in UTC unless it names an offset, whatever the session's zone."""
     with_seconds = F.regexp_replace(text, f"^({_TO_THE_MINUTE})(?!:)", "$1:00")
-    explicit = (
-        F.when(text.rlike(rf"^{_TO_THE_MINUTE}{_SECONDS}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"^{_TO_THE_MINUTE}({_SECONDS})?\z"), F.concat(with_seconds, F.lit("Z")))
-        .when(text.rlike(rf"^{_TO_THE_MINUTE}{_OFFSET}\z"), with_seconds)
-    )
-    return explicit.try_cast("timestamp")
+    completed = F.regexp_replace(with_seconds, rf"^{_TO_THE_MINUTE}{_SECONDS}\z", "$0Z")
+    is_complete = text.rlike(rf"^{_TO_THE_MINUTE}{_SECONDS}{_OFFSET}\z")
+    is_shortened = text.rlike(rf"^{_TO_THE_MINUTE}({_SECONDS})?{_OFFSET}?\z")
+    return F.when(is_complete, text).when(is_shortened, completed).try_cast("timestamp")
 
 
 def parse_day_first_time(text: Column) -> Column:

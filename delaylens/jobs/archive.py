@@ -69,8 +69,17 @@ def check_input_readiness(spark: SparkSession, data_dir: str, out_dir: str | Non
     return archive.readiness(sizes, inputs["hub_coordinates"])
 
 
+def record_input_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the digest of every input file, as the ``recorded_inputs`` that later checks compare with."""
+    with ResultStore(spark, out_dir).publish("recorded_inputs") as release:
+        return release.write("recorded_inputs", _current_digests(Inputs(spark, data_dir)))
+
+
 def verify_recorded_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the input files that were added, removed or changed since their digests were recorded."""
     inputs = Inputs(spark, data_dir)
-    files = archive.input_files(inputs["snapshot_files"], inputs["weather_files"])
-    return changes(inputs["recorded_inputs"], files.withColumn("sha256", F.sha2("content", 256)), "file_path", "sha256")
+    return changes(inputs["recorded_inputs"], _current_digests(inputs), "file_path", "sha256")
+
+
+def _current_digests(inputs: Inputs) -> DataFrame:
+    return archive.input_digests(inputs["snapshot_files"], inputs["weather_files"])

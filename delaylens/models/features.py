@@ -104,11 +104,10 @@ class Encoding:
             labels, places, indicators = (
                 [f"{name}_{step}" for name in category_counts] for step in ("label", "place", "indicators")
             )
-            # Unseen values share an extra indicator. It is zero on every training row, so no model
-            # can give it weight, and they are scored as if all their indicators were zero.
+            # Unseen values share the last position, which gets no indicator.
             stages += [
                 StringIndexer(inputCols=labels, outputCols=places, stringOrderType="alphabetAsc", handleInvalid="keep"),
-                OneHotEncoder(inputCols=places, outputCols=indicators, dropLast=False),
+                OneHotEncoder(inputCols=places, outputCols=indicators, dropLast=True),
             ]
         return cls(features, category_counts, scalings, Pipeline(stages=stages).fit(train))
 

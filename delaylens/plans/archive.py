@@ -111,6 +111,11 @@ def input_files(snapshot_files: DataFrame, weather_files: DataFrame) -> DataFram
     return stack([snapshots.where("input_group IS NOT NULL"), downloads])
 
 
+def input_digests(snapshot_files: DataFrame, weather_files: DataFrame) -> DataFrame:
+    """The ``sha256`` of each of the :func:`input_files`, taken where the file is scanned."""
+    return input_files(snapshot_files, weather_files).select("file_path", F.sha2("content", 256).alias("sha256"))
+
+
 def readiness(file_sizes: DataFrame, hub_coordinates: DataFrame) -> DataFrame:
     """Per input group whether it has entries and none is empty, given the input files' ``byte_count``."""
     entries = stack([file_sizes, hub_coordinates.select(F.lit("coordinates").alias("input_group"))])

@@ -17,6 +17,7 @@ from delaylens.operators.reshape import with_computed_once
 # Possessive quantifiers keep matching linear, and off the call stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _NOT_A_BLANK_LINE = r"(?![ \t]*+(?:[\r\n]|\z))"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?!")'
 
 
 @dataclass(frozen=True)
@@ -32,11 +33,14 @@ class Dialect:
 
     @property
     def _record(self) -> str:
-        return f"{_NOT_A_BLANK_LINE}{self._field}(?:{self.separator}{self._field})*+"
+        field_by_field = f"{self._field}(?:{self.separator}{self._field})*+"
+        return f"{_NOT_A_BLANK_LINE}(?:{_LINE_WITHOUT_QUOTES}|{field_by_field})"
 
     def open(self, files: DataFrame) -> DataFrame:
         """Replace the bytes in ``content`` by their ``text`` and the names in its ``header``."""
-        header = F.transform(self._split(F.regexp_extract("text", self._record, 0)), self._header_name)
+        header = self._values(F.regexp_extract("text", self._record, 0))
+        if self.loose_header:
+            header = F.transform(header, lambda name: F.btrim(name, F.lit(" \t'\"")))
         decoded = files.withColumn("text", decode_text(F.col("content"))).drop("content")
         return with_computed_once(decoded, {"header": header})
 
@@ -46,29 +50,21 @@ class Dialect:
         ``columns`` maps each output column to the header names that it may have, best first. Its
         values are text; an absent column and an empty or missing field are null.
         """
-        positions = F.array(*(_position(names) for names in columns.values())).alias("_positions")
+        positions = F.array(*(_position(names) for names in columns.values()))
         numbered = F.posexplode(F.regexp_extract_all("text", F.lit(self._record), 0))
-        fields = (
-            files.select(*keep, "text", positions)
+        values = (f"nullif(get(_values, _positions[{index}]), '') AS `{name}`" for index, name in enumerate(columns))
+        return (
+            with_computed_once(files, {"_positions": positions})
             .select(*keep, "_positions", numbered.alias("record_number", "_record"))
             .where("record_number > 0")
-            .withColumn("_fields", self._split(F.col("_record")))
-            .selectExpr(
-                *keep,
-                "record_number",
-                *(f"get(_fields, _positions[{index}]) AS `{name}`" for index, name in enumerate(columns)),
-            )
+            .withColumn("_values", self._values(F.col("_record")))
+            .selectExpr(*keep, "record_number", *values)
         )
-        return fields.withColumns({name: _field_value(F.col(name)) for name in columns})
 
-    def _split(self, record: Column) -> Column:
+    def _values(self, record: Column) -> Column:
         terminated = F.concat(record, F.lit(self.separator))
-        quote_aware = F.regexp_extract_all(terminated, F.lit(f"({self._field}){self.separator}"), 1)
-        return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, self.separator))
-
-    def _header_name(self, field: Column) -> Column:
-        name = F.coalesce(_field_value(field), F.lit(""))
-        return F.btrim(name, F.lit(" \t'\"")) if self.loose_header else name
+        fields = F.regexp_extract_all(terminated, F.lit(f"({self._field}){self.separator}"), 1)
+        return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, self.separator))
 
 
 def absent_from_header(names: Sequence[str]) -> Column:
@@ -81,6 +77,6 @@ def _position(names: Sequence[str]) -> Column:
     return F.expr(f"int(coalesce({places})) - 1")
 
 
-def _field_value(field: Column) -> Column:
-    unquoted = F.replace(F.regexp_replace(field, r'(?s)^"(.*)"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+def _unquoted(field: Column) -> Column:
+    content = F.replace(F.regexp_replace(field, r'(?s)^"(.*)"', "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), content).otherwise(field)

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from delaylens.schemas import TABLES, require_columns
 from delaylens.storage.folders import Folder
 
+# The input tables that hold collected files, and those that are kept by hand as lists of text.
+FILE_TABLES = ("snapshot_files", "weather_files")
+REGISTERS = ("stops", "weather_stations", "hub_coordinates")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``data_dir/name.parquet`` in its declared columns and types, failing if any is absent."""
@@ -18,6 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return (table.withColumns(conversions) if conversions else table).select(*schema)
 
 
+def read_register(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One of the :data:`REGISTERS` from a UTF-8 CSV file with a header, failing if a column is absent."""
+    listed = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    return require_columns(listed, TABLES[name], path).select(*TABLES[name])
+
+
 def read_file_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty file below ``folder`` as a row shaped like ``weather_files`` and ``snapshot_files``.
 

@@ -1,6 +1,6 @@
 """CSV output that can be read back without loss."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.operators.lookup import look_up
@@ -25,6 +25,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_FORMAT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(path)
 
 
+def write_readable_csv(rows: DataFrame, path: str, decimals: int | None = None) -> None:
+    """Write a result for people to read: lists become text, and numbers are rounded to ``decimals`` if given."""
+
+    def readable(name: str, kind: str) -> Column:
+        column = F.col(f"`{name.replace('`', '``')}`")
+        if kind.startswith("array"):
+            return F.array_join(column, ", ").alias(name)
+        return F.bround(column, decimals).alias(name) if kind == "double" and decimals is not None else column
+
+    write_csv(rows.select(*(readable(name, kind) for name, kind in rows.dtypes)), path)
+
+
 def write_csv_per_run(rows: DataFrame, path: str) -> None:
     """Write each collection run to ``path/run=BATCH_ID`` as one file; an oversized run is salted into several.
 
