@@ -52,7 +52,9 @@ def archive_raw_responses(spark: SparkSession, data_dir: str, out_dir: str | Non
         index = release.write("index", archive.response_files(responses, inputs["stops"]))
         bodies = responses.select("request_id", F.col("body").cast("binary").alias("content"))
         unpack_files(bodies.join(index, "request_id"), release.attach("responses"))
-        release.write("unnameable_responses", bodies.join(index.where(~can_unpack()), "request_id"))
+        unnameable = index.where(~can_unpack())
+        if not unnameable.isEmpty():
+            release.write("unnameable_responses", bodies.join(unnameable, "request_id"))
     return index
 
 

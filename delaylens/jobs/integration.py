@@ -22,10 +22,14 @@ def integrate(inputs: Inputs, store: ResultStore) -> DataFrame:
     """Stage: publish the dataset, the merged readings and the integration report; return the dataset."""
     inputs.require_rows("departures", "weather")
     with store.publish(JOB) as release:
-        readings = release.write("weather_readings", inputs.readings)
-        stored = release.write("analysis_dataset", dataset.attach_weather(inputs.observations, readings))
-        release.write("integration_report", _report(inputs, readings, stored))
-    return stored
+
+        def matched() -> DataFrame:
+            return dataset.attach_weather(inputs.observations, release.write("weather_readings", inputs.readings))
+
+        stored = release.write_all({"analysis_dataset": matched, "input_counts": _input_counts(inputs)})
+        parts = (release.read(name) for name in ("input_counts", "weather_readings", "analysis_dataset"))
+        release.write("integration_report", dataset.integration_report(*parts))
+    return stored["analysis_dataset"]
 
 
 def stored_dataset(store: ResultStore) -> DataFrame:
@@ -41,6 +45,11 @@ def store_with_dataset(spark: SparkSession, data_dir: str, out_dir: str | None)
     return store
 
 
+def current_dataset(store: ResultStore, data_dir: str) -> DataFrame:
+    """The dataset published in ``store`` or, if there is none, the plan that derives it from ``data_dir``."""
+    return stored_dataset(store) if store.current(JOB) else Inputs(store.spark, data_dir).dataset
+
+
 def build_analysis_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and publish the dataset: one observation per journey and stop, with the weather known then."""
     return integrate(Inputs(spark, data_dir), ResultStore(spark, out_dir))
@@ -75,7 +84,8 @@ def integration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     readings = materialize(inputs.readings.select(*READING_KEY))
     rows = inputs.observations.select(*JOURNEY_KEY, "city", "collection_timestamp")
-    return _report(inputs, readings, materialize(dataset.attach_weather(rows, readings)))
+    matched = materialize(dataset.attach_weather(rows, readings))
+    return dataset.integration_report(_input_counts(inputs), readings, matched)
 
 
 def selection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,11 +145,5 @@ def reload_analysis_dataset(spark: SparkSession, data_dir: str, out_dir: str | N
     )
 
 
-def _report(inputs: Inputs, readings: DataFrame, joined: DataFrame) -> DataFrame:
-    return dataset.integration_report(
-        departures=inputs["departure_snapshots"],
-        weather_files=inputs["weather_files"],
-        weather_snapshots=inputs["weather_snapshots"],
-        readings=readings,
-        dataset=joined,
-    )
+def _input_counts(inputs: Inputs) -> DataFrame:
+    return dataset.input_counts(inputs["departure_snapshots"], inputs["weather_files"], inputs["weather_snapshots"])

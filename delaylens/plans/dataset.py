@@ -54,18 +54,10 @@ def weather_staleness(observations: DataFrame, readings: DataFrame) -> DataFrame
     )
 
 
-def integration_report(
-    *,
-    departures: DataFrame,
-    weather_files: DataFrame,
-    weather_snapshots: DataFrame,
-    readings: DataFrame,
-    dataset: DataFrame,
-) -> DataFrame:
-    """One row that tells how many rows entered, how many were selected and how many found weather."""
+def input_counts(departures: DataFrame, weather_files: DataFrame, weather_snapshots: DataFrame) -> DataFrame:
+    """One row with the figures of the :func:`integration_report` that describe the raw tables."""
     has_realtime = delay_minutes().isNotNull()
-    matched = F.col("weather_matched")
-    report = side_by_side(
+    return side_by_side(
         departures.agg(
             F.count_distinct("batch_id").alias("snapshot_runs"),
             F.count("*").alias("raw_rows"),
@@ -75,6 +67,14 @@ def integration_report(
         departures.agg(F.count_distinct(*JOURNEY_KEY).alias("unique_journey_stops")),
         weather_files.agg(F.count("*").alias("weather_raw_files")),
         weather_snapshots.agg(F.count_distinct("batch_id").alias("weather_snapshot_runs")),
+    )
+
+
+def integration_report(entered: DataFrame, readings: DataFrame, dataset: DataFrame) -> DataFrame:
+    """One row with what ``entered``, as :func:`input_counts` gives it, what was selected and what found weather."""
+    matched = F.col("weather_matched")
+    report = side_by_side(
+        entered,
         readings.agg(F.count("*").alias("weather_unique_readings")),
         dataset.agg(
             F.count_distinct(*JOURNEY_KEY).alias("selected_journey_stops"),

@@ -13,10 +13,15 @@ FILE_TABLES = ("snapshot_files", "weather_files")
 REGISTERS = ("stops", "weather_stations", "hub_coordinates")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table ``name``."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``data_dir/name.parquet`` in its declared columns and types, failing if any is absent."""
+    """Read an input table in its declared columns and types, failing if any is absent."""
     schema = TABLES[name]
-    table = require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), schema, name)
+    table = require_columns(spark.read.parquet(table_path(data_dir, name)), schema, name)
     stored = dict(table.dtypes)
     conversions = {column: F.col(column).cast(kind) for column, kind in schema.items() if stored[column] != kind}
     return (table.withColumns(conversions) if conversions else table).select(*schema)
@@ -43,10 +48,11 @@ def read_file_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Share out costly parsing if the table has fewer files than the cluster has cores.
+    """Share out costly parsing if the scan of ``documents`` is too small to keep every core busy.
 
-    Documents compress so well that one small file can hold minutes of parsing. Tables of many files
-    are parallel already and are not shuffled.
+    Documents compress so well that one small file can hold minutes of parsing. Large tables, and
+    tables of many files, are parallel already and are not shuffled.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if 0 < len(documents.inputFiles()) < cores else documents
+    is_small = 0 < len(documents.inputFiles()) < cores and documents.rdd.getNumPartitions() <= cores
+    return documents.repartition(cores) if is_small else documents

@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered folder, which counts only once it holds a marker file. Readers
 take the newest marked folder, so they never see half a result, and a failed or stopped job leaves
-the previous version as it was. Expiring old versions is left to the storage's retention rules.
+the previous version as it was. Expiring versions that are no longer needed is left to the operator.
 """
 
 import json
