@@ -6,7 +6,8 @@ SELECT
     present::INT AS weather_core_parameter_count,
     (epoch_us(collection_timestamp) - epoch_us(reference_timestamp)) / 6e7 AS weather_age_minutes
 FROM (
-    SELECT *, list_count([temperature_c, precipitation_mm_10min, relative_humidity_pct, wind_speed_kmh_10min]) AS present
+    SELECT
+        *, list_count([temperature_c, precipitation_mm_10min, relative_humidity_pct, wind_speed_kmh_10min]) AS present
     FROM weather_file_lines
     WHERE has_core_column
 )

@@ -6,7 +6,9 @@ WITH texts AS (
         upper(split_part(split_part(file_path, '/', 2)[:-5], '_', 1)) AS weather_station_abbr,
         coalesce(
             try(decode(content)),
-            replace(replace(replace(replace(content::VARCHAR, '\x0A', chr(10)), '\x0D', ''), '\x22', '"'), '\x27', chr(39))
+            replace(
+                replace(replace(replace(content::VARCHAR, '\x0A', chr(10)), '\x0D', ''), '\x22', '"'), '\x27', chr(39)
+            )
         ) AS text
     FROM weather_files
     WHERE regexp_full_match(file_path, '[^/]+/[^/]*\.csv')
@@ -22,7 +24,8 @@ WITH texts AS (
     SELECT
         *,
         [trim(field, '"') FOR field IN string_split(record, ';')] AS fields,
-        fields[coalesce(list_position(header, 'reference_timestamp'), list_position(header, 'REFERENCE_TS'))] AS time_text,
+        fields[coalesce(list_position(header, 'reference_timestamp'), list_position(header, 'REFERENCE_TS'))]
+            AS time_text,
         [if(isfinite(TRY_CAST(field AS DOUBLE)), TRY_CAST(field AS DOUBLE), NULL) FOR field IN fields] AS numbers
     FROM records
 )

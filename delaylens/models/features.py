@@ -1,10 +1,10 @@
 """Which columns a delay model may use, and how they are encoded from training rows alone."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,10 @@ NUMERIC = ("hour", "weekend", *MEASURES)
 # Every task receives the vocabularies along with the model, so their size is checked first.
 MAX_CATEGORIES = 100_000
 
+# Trees get a feature with more values than this as a level, in which the overall mean weighs as so many rows.
+MAX_TREE_INDICATORS = 128
+LEVEL_PRIOR_ROWS = 20
+
 _REFUSALS = {
     "It is the target, or gives the target away.": (DELAY, DELAYED, "estimated_departure", "has_realtime"),
     "A point in time never recurs; hour and weekday stand in for it.": (
@@ -89,6 +93,7 @@ class Encoding:
     category_counts: dict[str, int]
     scalings: list[Scaling]
     pipeline: PipelineModel
+    as_levels: tuple[str, ...] = ()
 
     @classmethod
     def fit(cls, train: DataFrame, features: Features, row_count: int) -> "Encoding":
@@ -99,7 +104,7 @@ class Encoding:
             *(f"{_label_sql(name, fill)} AS `{name}_label`" for name, fill in commonest.items()),
             *(f"{scaling.sql()} AS `{standardised_name(scaling.column)}`" for scaling in scalings),
         ]
-        stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *columns])} FROM __THIS__")]
+        stages = [_adding_columns(columns)]
         if category_counts:
             labels, places, indicators = (
                 [f"{name}_{step}" for name in category_counts] for step in ("label", "place", "indicators")
@@ -116,13 +121,31 @@ class Encoding:
         """Whether any training row had any weather measure."""
         return any(scaling.observed for scaling in self.scalings if scaling.column in MEASURES)
 
-    def stages(self, *, with_weather: bool = True, as_positions: Collection[str] = ()) -> list[Transformer]:
-        """The stages that turn raw columns into a ``features`` vector.
+    def for_trees(self, train: DataFrame) -> "Encoding":
+        """This encoding with a single level, the mean ``label`` in ``train``, for each feature of very many values.
 
-        The categorical features named in ``as_positions`` enter it as one position, not as indicators.
+        MLlib's trees store and visit every indicator of every row, and a path through a tree could
+        single out only a few of thousands of cities anyway. An unseen value gets the overall mean.
         """
+        wide = tuple(name for name, count in self.category_counts.items() if count > MAX_TREE_INDICATORS)
+        if not wide:
+            return self
+        means = TargetEncoder(
+            inputCols=[f"{name}_place" for name in wide],
+            outputCols=[f"{name}_mean" for name in wide],
+            targetType="continuous",
+            smoothing=LEVEL_PRIOR_ROWS,
+            handleInvalid="keep",
+        )
+        # The encoder marks its output as categorical; adding zero makes it a plain number.
+        levels = _adding_columns([f"`{name}_mean` + 0 AS `{name}_level`" for name in wide])
+        pipeline = Pipeline(stages=[*self.pipeline.stages, means, levels])
+        return replace(self, pipeline=pipeline.fit(train), as_levels=wide)
+
+    def stages(self, *, with_weather: bool = True) -> list[Transformer]:
+        """The stages that turn raw columns into a ``features`` vector."""
         inputs = [
-            *(f"{name}_place" if name in as_positions else f"{name}_indicators" for name in self.category_counts),
+            *(f"{name}_level" if name in self.as_levels else f"{name}_indicators" for name in self.category_counts),
             *(standardised_name(name) for name in self.features.numeric if with_weather or name not in MEASURES),
         ]
         return [*self.pipeline.stages, VectorAssembler(inputCols=inputs, outputCol="features")]
@@ -140,6 +163,10 @@ class Encoding:
         )
 
 
+def _adding_columns(expressions: Sequence[str]) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT {', '.join(['*', *expressions])} FROM __THIS__")
+
+
 def _category_statistics(train: DataFrame, columns: Sequence[str]) -> tuple[dict[str, int], dict[str, str]]:
     """The number of distinct values, and the commonest value, of each column that has any."""
     if not columns:

@@ -33,8 +33,8 @@ def value_counts(rows: DataFrame, value: str, *, by: Sequence[str] = (), weight:
         .groupBy(*by, F.col(value).alias("value"))
         .agg((F.sum(weight) if weight else F.count("*")).alias("ties"))
     )
-    group_sums = {"group_size": ties, "group_sum": ties * number.cast("double")}
-    return with_running_total(counted, ties, order=[number], block=magnitude_block(number), by=by, group_sums=group_sums)
+    sums = {"group_size": ties, "group_sum": ties * number.cast("double")}
+    return with_running_total(counted, ties, order=[number], block=magnitude_block(number), by=by, group_sums=sums)
 
 
 def size(condition: Column | None = None) -> Column:

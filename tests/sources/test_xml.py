@@ -89,7 +89,8 @@ def board_data(sample, tmp_path_factory):
         {"batch_id": "timed out", "body": None, "http_status": None},
         {"batch_id": "unlisted", "body": USUAL, "station_id": "nowhere"},
     ]
-    responses = [*read_rows(sample, "board_responses"), *({**usual, "request_id": ~n, **row} for n, row in enumerate(odd))]
+    responses = read_rows(sample, "board_responses")
+    responses += [{**usual, "request_id": -number, **row} for number, row in enumerate(odd, 1)]
     return write_tables(tmp_path_factory.mktemp("boards"), board_responses=responses, stops=stops)
 
 
@@ -152,7 +153,8 @@ def test_failed_requests_are_listed_with_their_reason(collected, parsed):
 def test_every_run_with_rows_gets_one_snapshot_and_the_others_are_reported(collected, parsed):
     rows, release = collected
     sizes = Counter(row["batch_id"] for _, departures in parsed for row in departures or [])
-    files = [plain_parsers.csv_records(path.read_bytes()) for path in Path(release.folder.path).glob("snapshots/*/*.csv")]
+    paths = Path(release.folder.path).glob("snapshots/*/*.csv")
+    files = [plain_parsers.csv_records(path.read_bytes()) for path in paths]
     assert all(header == rows.columns for header, _ in files)
     assert sorted((saved[0]["batch_id"], len(saved)) for _, saved in files) == sorted(sizes.items())
     barren = {response["batch_id"] for response, _ in parsed} - set(sizes)
@@ -185,8 +187,8 @@ def test_stop_searches_equal_what_element_tree_finds(spark, sample, tmp_path, ou
     ]
     hits = (f"<PlaceResult><Place>{place}</Place><Probability>NaN</Probability></PlaceResult>" for place in places)
     body = answer("LocationDelivery", *hits, "<PlaceResult/>")
-    odd = [{"search_id": ~n, "search_name": "odd", "http_status": 200, "body": text} for n, text in enumerate([body, "<"])]
-    responses = [*read_rows(sample, "place_responses"), *odd]
+    odd = {"search_id": -1, "search_name": "odd", "http_status": 200, "body": body}
+    responses = [*read_rows(sample, "place_responses"), odd, odd | {"search_id": -2, "body": body[:-1]}]
     documents = {row["search_id"]: plain_parsers.xml_document(row) for row in responses}
     expected = [
         {

@@ -56,7 +56,7 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
 
 
 def test_text_survives_a_csv_round_trip(spark, tmp_path):
-    texts = ["", None, " padded ", "007", 'a,"b"', "line\nbreak\r\n", "back\\slash\\", '\\"', "#1", "null", "é\U0001f68b"]
+    texts = ["", None, " padded ", "007", 'a,"b"', "two\nlines\r\n", "a\\b\\", '\\"', "#1", "null", "é\U0001f68b"]
     rows = table(spark, "first string, second string", [(first, second) for first in texts for second in texts])
     csv_files.write_csv(rows, str(tmp_path / "csv"))
     assert_same_rows(csv_files.read_csv_text(spark, str(tmp_path / "csv")), rows)
