@@ -13,6 +13,7 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 DAY_PERIODS = {"morning_peak": (6, 8), "daytime": (9, 15), "evening_peak": (16, 18)}
 
 _EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def micros(duration: timedelta) -> int:
@@ -39,12 +40,13 @@ def time_slice(instant: Column | str, width: timedelta) -> Column:
 
 def utc_clock(instant: Column | str) -> Column:
     """What a clock in UTC shows at ``instant``, as a timestamp without time zone."""
-    return F.expr(_EPOCH_CLOCK) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+    return F.expr(_EPOCH_CLOCK) + F.expr(_MICROSECOND) * F.unix_micros(instant)
 
 
 def utc_instant(clock: Column | str) -> Column:
     """The instant at which a clock in UTC shows ``clock``; the inverse of :func:`utc_clock`."""
-    return F.concat(F.to_timestamp_ntz(clock).cast("string"), F.lit("Z")).cast("timestamp")
+    since_epoch = F.to_timestamp_ntz(clock) - F.expr(_EPOCH_CLOCK)
+    return F.timestamp_micros(F.call_function("div", since_epoch, F.expr(_MICROSECOND)))
 
 
 def utc_text(instant: Column | str) -> Column:

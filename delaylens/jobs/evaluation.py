@@ -15,7 +15,7 @@ _GROUP_AGAINST_OVERALL = [(GROUP_MEDIAN, BASELINE)]
 
 def safe_date_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each collection date whether the data can be cut there without dividing a run."""
-    return holdout.date_boundaries(Inputs(spark, data_dir).observations)
+    return holdout.date_boundaries(Inputs(spark, data_dir).observed("batch_id", TIME))
 
 
 def chronological_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,7 +135,7 @@ def weather_delay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the operating days, stops, cities and modes that the sample covers."""
-    return exploration.sample_coverage(Inputs(spark, data_dir).observations)
+    return exploration.sample_coverage(Inputs(spark, data_dir).observed("city", "transport_mode"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from delaylens.plans.dataset import attach_weather
-from delaylens.plans.observations import select_observations
+from delaylens.plans.observations import observed_columns, select_observations
 from delaylens.plans.readings import best_readings, raw_candidates, snapshot_candidates
 from delaylens.schemas import DEPARTURE_SNAPSHOTS, InputError
 from delaylens.sources.snapshot_files import departure_records, weather_records
@@ -44,6 +44,10 @@ class Inputs:
         """One observation per journey and stop."""
         return select_observations(self["departure_snapshots"])
 
+    def observed(self, *columns: str) -> DataFrame:
+        """Only the key and some raw ``columns`` of the observations, for which less has to be read."""
+        return observed_columns(self["departure_snapshots"], *columns)
+
     @cached_property
     def readings(self) -> DataFrame:
         """One weather reading per station and time."""

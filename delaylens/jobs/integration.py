@@ -83,8 +83,7 @@ def integration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count in one row what entered the integration, what was selected and what found weather."""
     inputs = Inputs(spark, data_dir)
     readings = materialize(inputs.readings.select(*READING_KEY))
-    rows = inputs.observations.select(*JOURNEY_KEY, "city", "collection_timestamp")
-    matched = materialize(dataset.attach_weather(rows, readings))
+    matched = materialize(dataset.attach_weather(inputs.observed("city", "collection_timestamp"), readings))
     return dataset.integration_report(_input_counts(inputs), readings, matched)
 
 
@@ -101,7 +100,7 @@ def estimate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_weather_any_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each observation's latest reading without the age limit, to see by how much matches were missed."""
     inputs = Inputs(spark, data_dir)
-    return dataset.weather_staleness(inputs.observations, inputs.readings)
+    return dataset.weather_staleness(inputs.observed("city", "collection_timestamp"), inputs.readings)
 
 
 def events_asof_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from delaylens.functions.times import micros, micros_between, time_slice
 from delaylens.operators.lookup import look_up
+from delaylens.operators.reshape import stack
 
 SLICE_WIDTH = timedelta(hours=1)
 
@@ -39,13 +40,9 @@ def asof_join(
         raise ValueError(f"Both sides of the as-of join have the columns {', '.join(clashes)}")
 
     by_preference = F.struct(*dict.fromkeys([context_time, *prefer_greatest, *added]))
-    timeline = (
-        context.select(*on, F.col(context_time).alias(time), by_preference.alias("_context"))
-        .unionByName(rows.select(*on, time, F.lit(True).alias("_asked")), allowMissingColumns=True)
-        .dropna(subset=[*on, time])
-        .groupBy(*on, time)
-        .agg(F.max("_context").alias("_context"), F.max("_asked").alias("_asked"))
-    )
+    known = context.select(*on, F.col(context_time).alias(time), by_preference.alias("_context"))
+    asked = rows.select(*on, time, F.lit(True).alias("_asked"))
+    timeline = _collapse(stack([known, asked]).dropna(subset=[*on, time]), *on, time)
     if tolerance is not None and tolerance <= slice_width:
         sliced = _slice_with_overlap(timeline, time, tolerance, slice_width)
     else:
@@ -58,6 +55,11 @@ def asof_join(
     return look_up(rows, matches.select(*on, time, *(f"_context.{name}" for name in added)), [*on, time])
 
 
+def _collapse(entries: DataFrame, *key: str) -> DataFrame:
+    """Per ``key``, whether any row asked for a context, and the best context."""
+    return entries.groupBy(*key).agg(F.max("_asked").alias("_asked"), F.max("_context").alias("_context"))
+
+
 def _slice_with_overlap(timeline: DataFrame, time: str, tolerance: timedelta, width: timedelta) -> DataFrame:
     """Number the slices, repeating in the next slice each context that is still fresh there."""
     own = time_slice(time, width)
@@ -76,10 +78,9 @@ def _slice_with_carry(timeline: DataFrame, on: Sequence[str], time: str, width:
     sliced = timeline.withColumn("_slice", time_slice(time, width))
     earlier = Window.partitionBy(*on).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openers = (
-        sliced.groupBy(*on, "_slice")
-        .agg(F.max("_context").alias("_context"), F.max("_asked").alias("_asked"))
+        _collapse(sliced, *on, "_slice")
         .withColumn("_context", F.last("_context", ignorenulls=True).over(earlier))
         .where("_asked AND _context IS NOT NULL")
         .drop("_asked")
     )
-    return sliced.unionByName(openers, allowMissingColumns=True)
+    return stack([sliced, openers])

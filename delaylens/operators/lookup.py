@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylens.storage.scratch import materialize
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ROW = 32
+
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add the columns of ``table``, which has at most one row per ``on``; null keys match each other.
@@ -17,3 +22,15 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     renamed = {name: f"_lookup_{name}" for name in on}
     same_key = F.expr(" AND ".join(f"`{name}` <=> `{twin}`" for name, twin in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
+
+
+def keep_listed(rows: DataFrame, names: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Those of ``rows`` that are named in ``names``, which is one text column, for rows too bulky to shuffle lightly.
+
+    Adaptive execution would see that the list is short only after it has shuffled both sides. So the
+    list is measured first and broadcast if it is short; a longer one is joined in the usual way.
+    """
+    (column,) = names.columns
+    names = materialize(names)
+    size = names.agg(F.sum(F.octet_length(column) + _BYTES_PER_ROW)).first()[0] or 0
+    return rows.join(F.broadcast(names) if size <= max_broadcast_bytes else names, column, "left_semi")

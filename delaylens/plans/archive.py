@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.functions.text import file_safe
-from delaylens.operators.lookup import look_up
+from delaylens.operators.lookup import keep_listed, look_up
 from delaylens.operators.reshape import stack
 from delaylens.operators.small import with_every_label
 from delaylens.sources.snapshot_files import DEPARTURE_FILE, DIALECT, WEATHER_FILE, is_named, run_of
 from delaylens.sources.tables import spread
 from delaylens.sources.weather_files import is_download
 from delaylens.sources.xml_records import HTTP_OK
+from delaylens.storage.scratch import materialize
 
 RUN_COUNTS = ("departure_rows", "departure_cities", "departure_stations", "weather_rows", "weather_cities")
 INPUT_GROUPS = ("departures", "weather", "coordinates")
@@ -44,7 +45,7 @@ def response_files(board_responses: DataFrame, stops: DataFrame) -> DataFrame:
 def files_of_runs(snapshot_files: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows of ``snapshot_files`` that are the ``departure_file`` or ``weather_file`` of one of ``runs``."""
     paths = runs.select(F.explode(F.array("departure_file", "weather_file")).alias("file_path"))
-    return snapshot_files.join(paths, "file_path", "left_semi")
+    return keep_listed(snapshot_files, paths)
 
 
 def archive_decisions(snapshot_files: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def archive_decisions(snapshot_files: DataFrame, manifest: DataFrame) -> DataFra
         named = snapshot_files.where(is_named(pattern))
         return named.select(run_of(pattern).alias("run"), F.col("file_path").alias(name))
 
-    runs = (
+    runs = materialize(
         paths(DEPARTURE_FILE, "departure_file")
         .join(paths(WEATHER_FILE, "weather_file"), "run", "left")
         .join(manifest.select("departure_file", F.lit(True).alias("listed")), "departure_file", "left")

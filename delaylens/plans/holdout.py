@@ -31,14 +31,9 @@ FOLD_FACTS = {
 _REQUIRED = (*JOURNEY_KEY, "batch_id", TIME, "city", "transport_mode", "hour", DELAY)
 
 
-def with_time_groups(observations: DataFrame) -> DataFrame:
-    """Add the local date of collection and the part of the day in which the departure is scheduled."""
-    return observations.withColumns({DAY: local_date(TIME), "day_period": day_period(F.col("hour"))})
-
-
 def date_boundaries(observations: DataFrame) -> DataFrame:
     """For each collection date but the first, whether a cut at its start would divide a collection run."""
-    days = Chronology(with_time_groups(observations), TIME, DAY, "batch_id").days()
+    days = Chronology(observations.withColumn(DAY, local_date(TIME)), TIME, DAY, "batch_id").days()
     return days.where("NOT is_first").selectExpr(DAY, "cutoff", "divided_batches", "divided_batches = 0 AS is_safe")
 
 
@@ -57,7 +52,8 @@ class SplitData:
         self._train_fraction = train_fraction
         cleaned = {name: finite(F.col(name)) for name in (DELAY, *MEASURES) if name in present}
         usable = observations.withColumns(cleaned).select(*dict.fromkeys([*_REQUIRED, *self.features.names]))
-        self.rows = materialize(with_time_groups(usable)).dropna(subset=[TIME, DELAY])
+        time_groups = {DAY: local_date(TIME), "day_period": day_period(F.col("hour"))}
+        self.rows = materialize(usable.withColumns(time_groups)).dropna(subset=[TIME, DELAY])
         self._chronology = Chronology(self.rows, TIME, DAY, "batch_id")
 
     @cached_property

@@ -5,6 +5,7 @@ all of them would overweight whatever stays on a board longest, so the analysis
 estimate made closest to ten minutes before departure.
 """
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,10 +66,17 @@ def best_board_rows(departures: DataFrame) -> DataFrame:
     The best of two sets of best rows is the best of both sets together, so the function can also
     merge new deliveries into stored results.
     """
-    eligible = departures.where(_all_present(*_IDENTIFYING, "estimated_departure") & in_lead_window())
-    undecided = (name for name in DEPARTURE_SNAPSHOTS if name not in (*JOURNEY_KEY, "collection_timestamp"))
-    distance = F.abs(_lead_micros() - micros(IDEAL_LEAD))
-    return best_per_key(eligible, JOURNEY_KEY, [distance, F.desc("collection_timestamp"), *smallest_first(undecided)])
+    return _best_rows(departures, tie_break=DEPARTURE_SNAPSHOTS)
+
+
+def observed_columns(departures: DataFrame, *columns: str) -> DataFrame:
+    """The key and some raw ``columns`` of the :func:`best_board_rows`, at a fraction of the cost.
+
+    Ties are broken in column order, so the columns after the last wanted one cannot change the result.
+    Leaving them out of the comparison lets Spark prune them, long texts included, from the scan.
+    """
+    order = list(DEPARTURE_SNAPSHOTS)
+    return _best_rows(departures, tie_break=order[: max(map(order.index, columns)) + 1]).select(*JOURNEY_KEY, *columns)
 
 
 def select_observations(departures: DataFrame) -> DataFrame:
@@ -95,7 +103,7 @@ def selection_funnel(departures: DataFrame) -> DataFrame:
     fates = stack(
         [
             departures.select("city", fate.alias("fate")),
-            best_board_rows(departures).select("city", F.lit("selected").alias("fate")),
+            observed_columns(departures, "city").select("city", F.lit("selected").alias("fate")),
         ]
     )
 
@@ -135,6 +143,13 @@ def estimate_revisions(departures: DataFrame) -> DataFrame:
     return _chain(_chain(snapshots, *JOURNEY_KEY, "hour"), *JOURNEY_KEY)
 
 
+def _best_rows(departures: DataFrame, tie_break: Iterable[str]) -> DataFrame:
+    eligible = departures.where(_all_present(*_IDENTIFYING, "estimated_departure") & in_lead_window())
+    undecided = (name for name in tie_break if name not in (*JOURNEY_KEY, "collection_timestamp"))
+    distance = F.abs(_lead_micros() - micros(IDEAL_LEAD))
+    return best_per_key(eligible, JOURNEY_KEY, [distance, F.desc("collection_timestamp"), *smallest_first(undecided)])
+
+
 def _chain(stretches: DataFrame, *key: str) -> DataFrame:
     """Merge each key's consecutive stretches of snapshots into one, counting the steps between them."""
     in_time_order = Window.partitionBy(*key).orderBy("first_collected")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from delaylens.operators.reshape import stack
 from delaylens.plans.dataset import attach_weather
 from delaylens.plans.observations import best_board_rows, select_observations
-from delaylens.plans.readings import best_readings
 from delaylens.schemas import ANALYSIS_DATASET, DELAY, DEPARTURE_SNAPSHOTS, JOURNEY_KEY, MEASURES
 from delaylens.storage.folders import Folder
 from delaylens.storage.scratch import materialize
@@ -51,8 +50,7 @@ class LiveDataset:
             challengers.append(materialize(best_board_rows(departures)))
             days |= self._dataset.days_of(*challengers)
         if readings:
-            new_readings = materialize(best_readings(*readings))
-            self._readings.add(new_readings)
+            new_readings = self._readings.add(*readings)
             reachable = on_days("collection_timestamp", days_served_by(new_readings))
             days |= self._dataset.days_of(self._dataset.read().where(reachable))
 

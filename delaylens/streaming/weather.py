@@ -30,9 +30,11 @@ class LiveReadings:
     def __init__(self, spark: SparkSession, path: str):
         self._table = reading_table(Folder(spark, path))
 
-    def add(self, candidates: DataFrame) -> None:
-        """Merge a batch of candidate readings, such as raw downloads. Adding them again changes nothing."""
-        self._table.replace_days(self._merged(candidates))
+    def add(self, *candidates: DataFrame) -> DataFrame:
+        """Merge candidate readings, such as raw downloads, and return the best of them. A repeat changes nothing."""
+        challengers = materialize(best_readings(*candidates))
+        self._table.replace_days(self._merged(challengers))
+        return challengers
 
     def follow(self, weather_snapshots: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Merge the stream ``weather_snapshots`` into the stored readings."""
@@ -78,8 +80,7 @@ class LiveWeatherMatches:
     def _rematched(self, arrivals: DataFrame) -> DataFrame:
         arrivals = materialize(arrivals)
         new_rows = arrivals.where("is_board_row")
-        new_readings = arrivals.where("NOT is_board_row").select(*SOURCED_READING)
-        self._readings.add(new_readings)
+        new_readings = self._readings.add(arrivals.where("NOT is_board_row").select(*SOURCED_READING))
         days = self._matches.days_of(new_rows) | days_served_by(new_readings)
         rows = stack(table.select(*BOARD_COLUMNS) for table in (new_rows, self._matches.read(days)))
         return attach_weather(rows, self._readings.read(days | {day - 1 for day in days}))

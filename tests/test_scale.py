@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from delaylens.jobs import collection, exploration, integration
 from delaylens.operators.asof import asof_join
-from delaylens.operators.lookup import look_up
+from delaylens.operators.lookup import keep_listed, look_up
 from delaylens.operators.ordering import magnitude_block
 from tests.settings import NO_BROADCASTS, session_settings
 
@@ -54,12 +54,36 @@ def test_the_selection_filters_in_the_scan_and_drops_copies_before_its_one_shuff
     ]
 
 
+@pytest.mark.parametrize(
+    "job", [exploration.delay_box_by_mode, exploration.weather_variable_summary, integration.latest_weather_any_age]
+)
+def test_branching_plans_scan_the_departures_once(spark, small_sample, plan, job):
+    result = job(spark, small_sample)
+    result.collect()
+    executed = plan(result, "simple").partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*journey_ref", executed)) == 1
+
+
 def test_scans_read_only_the_columns_in_use(spark, small_sample, plan):
     text = plan(exploration.approx_distinct_journeys(spark, small_sample))
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", text)
     assert re.findall(r"(\w+):", schema) == ["city", "station_id", "operating_day", "journey_ref"]
 
 
+def test_reports_on_leading_columns_do_not_read_the_long_texts(spark, small_sample, plan):
+    for job in (integration.selection_funnel, integration.latest_weather_any_age, exploration.sample_coverage):
+        assert "destination" not in plan(job(spark, small_sample))
+
+
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (50, "SortMergeJoin")])
+def test_a_list_is_broadcast_only_while_it_is_short(spark, plan, limit, join):
+    rows = spark.range(100).selectExpr("string(id) AS name", "id")
+    with session_settings(spark, NO_BROADCASTS):
+        kept = keep_listed(rows, rows.where("id < 3").select("name"), limit)
+        assert join in plan(kept)
+        assert sorted(row.id for row in kept.collect()) == [0, 1, 2]
+
+
 def test_each_response_is_parsed_once(spark, small_sample, plan):
     assert plan(collection.collection_run_summary(spark, small_sample)).count("from_xml(") == 1
 
