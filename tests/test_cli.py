@@ -1,5 +1,8 @@
 """The command line, from collected files to exported results. The file contents are made up for the test."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from delaylens.cli import available_jobs, main
@@ -26,6 +29,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert {"build_analysis_dataset", "run_full_analysis", "verify_analysis"} <= set(listed)
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.M)) == sorted(available_jobs())
+
+
 def test_collected_files_and_registers_become_input_tables(tmp_path):
     files = {"run 1/ald_t_now.csv": b"\xe9", "run 2/ald_t_now.csv": b"a;b", "run 2/\xe9%20_t_now.csv": b"c"}
     for path, content in files.items():
