@@ -13,7 +13,7 @@ from delaylens import jobs
 from delaylens.jobs.warehouse import open_warehouse
 from delaylens.schemas import InputError
 from delaylens.session import build_session
-from delaylens.sources.tables import FILE_TABLES, REGISTERS, read_file_tree, read_register
+from delaylens.sources.tables import FILE_TABLES, REGISTERS, read_file_tree, read_register, table_path
 from delaylens.storage.csv_files import write_readable_csv
 from delaylens.storage.results import ResultStore
 from delaylens.streaming.departures import DelayWindows, LiveObservations, SnapshotLog
@@ -37,7 +37,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and _is_job(inspect.signature(function))
+        if function.__module__ == module.__name__ and _is_job(function)
     }
 
 
@@ -98,8 +98,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _is_job(signature: inspect.Signature) -> bool:
-    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_data and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,7 +134,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 def _gather(spark: SparkSession, options: argparse.Namespace) -> None:
     name, source = options.table, options.source
     rows = read_register(spark, source, name) if name in REGISTERS else read_file_tree(spark, source)
-    rows.write.parquet(f"{options.data}/{name}.parquet")
+    rows.write.parquet(table_path(options.data, name))
 
 
 def _emit(result: DataFrame, options: argparse.Namespace) -> None:
