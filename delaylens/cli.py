@@ -10,24 +10,13 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from delaylens import jobs
+from delaylens.jobs.live import LIVE_TABLES, follow_landing, merge_delivery
 from delaylens.jobs.warehouse import open_warehouse
 from delaylens.schemas import InputError
 from delaylens.session import build_session
 from delaylens.sources.tables import FILE_TABLES, REGISTERS, read_file_tree, read_register, table_path
 from delaylens.storage.csv_files import write_readable_csv
 from delaylens.storage.results import ResultStore
-from delaylens.streaming.departures import DelayWindows, LiveObservations, SnapshotLog
-from delaylens.streaming.increments import read_arrivals
-from delaylens.streaming.weather import LiveReadings, LiveWeatherMatches
-
-# Each live table, and the arriving input tables that it follows.
-LIVE_TABLES = {
-    "snapshots": (SnapshotLog, ["departure_snapshots"]),
-    "observations": (LiveObservations, ["departure_snapshots"]),
-    "delay_windows": (DelayWindows, ["departure_snapshots"]),
-    "readings": (LiveReadings, ["weather_snapshots"]),
-    "weather_matches": (LiveWeatherMatches, ["departure_snapshots", "weather_snapshots"]),
-}
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -81,8 +70,15 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--landing", required=True, help="folder with a subfolder of Parquet files per input table")
     follow.add_argument("--out", required=True, help="folder of the live tables")
     follow.add_argument("--interval", help="for example '1 minute'; by default stop once caught up")
+    follow.add_argument("--files", type=int, help="most files per increment; by default all that have arrived")
     follow.set_defaults(action=_follow)
 
+    merge = commands.add_parser("merge", parents=[result], help="merge a delivery into the live dataset")
+    merge.add_argument("number", type=int, help="number of the delivery")
+    merge.add_argument("--data", required=True, help="folder of the delivered tables")
+    merge.add_argument("--out", required=True, help="folder of the live tables")
+    merge.set_defaults(action=_merge)
+
     export = commands.add_parser("export", help="write the current tables of one result folder as CSV")
     export.add_argument("result", help="for example 'statistics'")
     export.add_argument("--out", required=True, help="folder of the published results")
@@ -118,9 +114,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    live_table, sources = LIVE_TABLES[options.table]
-    streams = [read_arrivals(spark, f"{options.landing}/{name}", name) for name in sources]
-    live_table(spark, f"{options.out}/{options.table}").follow(*streams, interval=options.interval).awaitTermination()
+    query = follow_landing(spark, options.table, options.landing, options.out, options.interval, options.files)
+    query.awaitTermination()
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    _emit(merge_delivery(spark, options.number, options.data, options.out), options)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -9,7 +9,7 @@ from delaylens.plans.observations import observed_columns, select_observations
 from delaylens.plans.readings import best_readings, raw_candidates, snapshot_candidates
 from delaylens.schemas import DEPARTURE_SNAPSHOTS, InputError
 from delaylens.sources.snapshot_files import departure_records, weather_records
-from delaylens.sources.tables import read_table
+from delaylens.sources.tables import has_table, read_table
 from delaylens.storage.scratch import materialize
 
 # The tables that can supply each kind of input.
@@ -33,6 +33,9 @@ class Inputs:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def __contains__(self, name: str) -> bool:
+        return has_table(self.spark, self.data_dir, name)
+
     def require_rows(self, *kinds: str) -> None:
         """Fail, naming them, if any of the given :data:`SUPPLIERS` kinds has no row at all."""
         empty = [kind for kind in kinds if all(self[name].isEmpty() for name in SUPPLIERS[kind])]

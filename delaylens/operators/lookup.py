@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from delaylens.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_ROW = 32
+_BYTES_PER_VALUE = 24
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -24,13 +24,13 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
 
 
-def keep_listed(rows: DataFrame, names: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Those of ``rows`` that are named in ``names``, which is one text column, for rows too bulky to shuffle lightly.
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure ``table``, and mark it for broadcast if it is small; if not, it joins as usual.
 
-    Adaptive execution would see that the list is short only after it has shuffled both sides. So the
-    list is measured first and broadcast if it is short; a longer one is joined in the usual way.
+    This is for joins whose other side is bulky. Left alone, Spark would learn that a derived table is
+    small only after it has shuffled both sides.
     """
-    (column,) = names.columns
-    names = materialize(names)
-    size = names.agg(F.sum(F.octet_length(column) + _BYTES_PER_ROW)).first()[0] or 0
-    return rows.join(F.broadcast(names) if size <= max_broadcast_bytes else names, column, "left_semi")
+    table = materialize(table)
+    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _BYTES_PER_VALUE * len(table.columns)
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= max_bytes else table

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.functions.text import file_safe
-from delaylens.operators.lookup import keep_listed, look_up
+from delaylens.operators.lookup import broadcast_if_small, look_up
 from delaylens.operators.reshape import stack
 from delaylens.operators.small import with_every_label
 from delaylens.sources.snapshot_files import DEPARTURE_FILE, DIALECT, WEATHER_FILE, is_named, run_of
@@ -45,7 +45,7 @@ def response_files(board_responses: DataFrame, stops: DataFrame) -> DataFrame:
 def files_of_runs(snapshot_files: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows of ``snapshot_files`` that are the ``departure_file`` or ``weather_file`` of one of ``runs``."""
     paths = runs.select(F.explode(F.array("departure_file", "weather_file")).alias("file_path"))
-    return keep_listed(snapshot_files, paths)
+    return snapshot_files.join(broadcast_if_small(paths), "file_path", "left_semi")
 
 
 def archive_decisions(snapshot_files: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder has the table ``name``."""
+    return Folder(spark, table_path(data_dir, name)).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table in its declared columns and types, failing if any is absent."""
     schema = TABLES[name]

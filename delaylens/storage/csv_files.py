@@ -1,9 +1,9 @@
 """CSV output that can be read back without loss."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from delaylens.operators.lookup import look_up
+from delaylens.operators.lookup import broadcast_if_small, look_up
 
 _FORMAT = {
     "header": True,
@@ -22,7 +22,7 @@ MAX_RECORDS_PER_FILE = 250_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with a header. Null is an empty field and empty text is ``""``."""
-    rows.write.options(**_FORMAT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(path)
+    _writer(rows).csv(path)
 
 
 def write_readable_csv(rows: DataFrame, path: str, decimals: int | None = None) -> None:
@@ -45,8 +45,8 @@ def write_csv_per_run(rows: DataFrame, path: str) -> None:
     file_counts = rows.groupBy("batch_id").agg(F.ceil(F.count("*") / MAX_RECORDS_PER_FILE).alias("_files"))
     salt = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    by_run = look_up(rows, file_counts, ["batch_id"]).repartition(tasks, "batch_id", salt)
-    by_run.selectExpr(*rows.columns, "batch_id AS run").write.options(**_FORMAT).partitionBy("run").csv(path)
+    by_run = look_up(rows, broadcast_if_small(file_counts), ["batch_id"]).repartition(tasks, "batch_id", salt)
+    _writer(by_run.selectExpr(*rows.columns, "batch_id AS run")).partitionBy("run").csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -54,3 +54,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     # With the default null marker, which is empty text, a quoted empty field would turn null too.
     reader = spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False, nullValue="\0null\0")
     return reader.csv(path)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**_FORMAT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)

@@ -25,10 +25,14 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toString()
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
     def contains(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
-        file_system, path = (self / name)._resolve()
-        return file_system.exists(path)
+        return (self / name).exists()
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""

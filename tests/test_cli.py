@@ -7,7 +7,7 @@ import pytest
 
 from delaylens.cli import available_jobs, main
 from delaylens.streaming.departures import LiveObservations
-from tests.builders import departure, history, read_rows, write_rows, write_tables
+from tests.builders import departure, history, read_rows, reading, write_rows, write_tables
 from tests.comparing import assert_same_rows
 from tests.plain_parsers import csv_records
 
@@ -70,6 +70,17 @@ def test_a_live_table_catches_up_with_its_landing_folder(spark, tmp_path, out_di
     assert_same_rows(stored.select(*departure()), [departure()])
 
 
+def test_deliveries_are_merged_whichever_tables_they_hold(tmp_path, out_dir):
+    boards = write_tables(tmp_path / "boards", departure_snapshots=[departure()])
+    weather = write_tables(tmp_path / "weather", weather_snapshots=[reading()])
+    run("merge", 1, "--data", boards, "--out", out_dir)
+    run("merge", 2, "--data", weather, "--out", out_dir, "--csv", tmp_path / "merged")
+    (row,) = exported(tmp_path / "merged")
+    assert (row["weather_matched"], row["first_delivery"], row["last_changed_delivery"]) == ("true", "1", "2")
+    with pytest.raises(SystemExit, match="neither departures nor weather"):
+        run("merge", 3, "--data", tmp_path, "--out", out_dir)
+
+
 def test_missing_results_end_with_a_plain_message(tmp_path, out_dir):
     with pytest.raises(SystemExit, match="verify_analysis needs --out"):
         run("run", "verify_analysis", "--data", tmp_path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from delaylens.jobs import collection, exploration, integration
 from delaylens.operators.asof import asof_join
-from delaylens.operators.lookup import keep_listed, look_up
+from delaylens.operators.lookup import broadcast_if_small, look_up
 from delaylens.operators.ordering import magnitude_block
 from tests.settings import NO_BROADCASTS, session_settings
 
@@ -76,10 +76,10 @@ def test_reports_on_leading_columns_do_not_read_the_long_texts(spark, small_samp
 
 
 @pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (50, "SortMergeJoin")])
-def test_a_list_is_broadcast_only_while_it_is_short(spark, plan, limit, join):
+def test_a_derived_table_is_broadcast_only_while_it_is_small(spark, plan, limit, join):
     rows = spark.range(100).selectExpr("string(id) AS name", "id")
     with session_settings(spark, NO_BROADCASTS):
-        kept = keep_listed(rows, rows.where("id < 3").select("name"), limit)
+        kept = rows.join(broadcast_if_small(rows.where("id < 3").select("name"), limit), "name", "left_semi")
         assert join in plan(kept)
         assert sorted(row.id for row in kept.collect()) == [0, 1, 2]
 
