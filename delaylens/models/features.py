@@ -114,6 +114,8 @@ class Encoding:
                 StringIndexer(inputCols=labels, outputCols=places, stringOrderType="alphabetAsc", handleInvalid="keep"),
                 OneHotEncoder(inputCols=places, outputCols=indicators, dropLast=True),
             ]
+            # The indexer merges the labels of all its input partitions in one task, so it gets no repeats.
+            train = train.dropDuplicates(list(category_counts))
         return cls(features, category_counts, scalings, Pipeline(stages=stages).fit(train))
 
     @property

@@ -31,6 +31,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def full_width(spark: SparkSession) -> int:
+    """Partitions for a stage whose work is far greater than its bytes, which Spark would merge into too few."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_together(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Run independent Spark actions side by side and return their results by name.
 

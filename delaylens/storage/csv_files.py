@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from delaylens.operators.lookup import broadcast_if_small, look_up
+from delaylens.session import full_width
 
 _FORMAT = {
     "header": True,
@@ -44,7 +45,7 @@ def write_csv_per_run(rows: DataFrame, path: str) -> None:
     """
     file_counts = rows.groupBy("batch_id").agg(F.ceil(F.count("*") / MAX_RECORDS_PER_FILE).alias("_files"))
     salt = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = full_width(rows.sparkSession)
     by_run = look_up(rows, broadcast_if_small(file_counts), ["batch_id"]).repartition(tasks, "batch_id", salt)
     _writer(by_run.selectExpr(*rows.columns, "batch_id AS run")).partitionBy("run").csv(path)
 
