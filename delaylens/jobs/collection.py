@@ -54,6 +54,11 @@ def collection_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.run_tallies(boards.parse_boards(inputs["board_responses"], inputs["stops"]))
 
 
+def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per stop the half hours without any board row, since uneven collection biases comparisons."""
+    return collection.collection_gaps(Inputs(spark, data_dir)["departure_snapshots"])
+
+
 def parse_stop_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the stops, with modes and coordinates, that name searches found; failed searches are saved."""
     searches = materialize(places.parse_searches(Inputs(spark, data_dir)["place_responses"]))

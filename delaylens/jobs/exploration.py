@@ -84,6 +84,11 @@ def city_mode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.city_mode_summary(Inputs(spark, data_dir).observations)
 
 
+def delay_by_circumstance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare delay between rail and local stops, workdays and weekends, parts of the day, wet and dry, and weeks."""
+    return exploration.circumstance_summary(Inputs(spark, data_dir).dataset)
+
+
 def hour_mode_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow each mode's delay over the hours of the day; also saved with one column per mode."""
     with ResultStore(spark, out_dir).publish("hour_mode_summary") as release:

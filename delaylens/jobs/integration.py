@@ -92,6 +92,11 @@ def selection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.selection_funnel(Inputs(spark, data_dir)["departure_snapshots"])
 
 
+def lead_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how coverage and expected delay change with lead time, to judge the 5 to 15 minute window."""
+    return observations.lead_time_coverage(Inputs(spark, data_dir)["departure_snapshots"])
+
+
 def estimate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per journey and stop how often and how far its delay estimate was revised."""
     return observations.estimate_revisions(Inputs(spark, data_dir)["departure_snapshots"])

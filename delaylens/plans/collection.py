@@ -1,16 +1,19 @@
-"""What a collection run yielded: its weather snapshot, its failures and its tallies."""
+"""What a collection run yielded: its weather snapshot, its failures, its tallies and the stops that it missed."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.functions.numbers import count_present
-from delaylens.functions.times import minutes_between
+from delaylens.functions.times import minutes_between, time_slice
 from delaylens.operators.selection import best_per_key
 from delaylens.schemas import MISSING_LABEL, READING
 from delaylens.sources.weather_files import MEASURE_CODES, download_readings
 
 # The measures without which a reading counts as provisional.
 CORE_MEASURES = ("temperature_c", "precipitation_mm_10min", "relative_humidity_pct", "wind_speed_kmh_10min")
+COLLECTION_INTERVAL = timedelta(minutes=30)
 
 
 def require_core_measures(downloads: DataFrame) -> DataFrame:
@@ -86,3 +89,24 @@ def run_tallies(boards: DataFrame) -> DataFrame:
         .groupBy("batch_id", "measure", "label")
         .agg(F.expr("sum(if(measure = 'successful_stations', least(n, 1), n))").alias("n"))
     )
+
+
+def collection_gaps(departures: DataFrame) -> DataFrame:
+    """Per stop, the half hours in which its board was seen, and those missed between the first and the last.
+
+    Rows collapse to half hours first, so the calendar bounds what is sorted for one stop.
+    """
+    seen = departures.select("station_id", time_slice("collection_timestamp", COLLECTION_INTERVAL).alias("slot"))
+    previous = F.lag("slot").over(Window.partitionBy("station_id").orderBy("slot"))
+    return (
+        seen.dropna()
+        .distinct()
+        .withColumn("missed", F.coalesce(F.col("slot") - previous - 1, F.lit(0)))
+        .groupBy("station_id")
+        .agg(
+            F.count("*").alias("half_hours_seen"),
+            F.sum("missed").alias("half_hours_missed"),
+            F.count_if(F.col("missed") > 0).alias("gaps"),
+            F.max("missed").alias("longest_gap_half_hours"),
+        )
+    )

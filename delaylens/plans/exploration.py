@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.functions.numbers import comparable, share_pct
-from delaylens.functions.times import MICROS_PER_MINUTE, WEEKDAYS
+from delaylens.functions.times import MICROS_PER_MINUTE, WEEKDAYS, day_period
 from delaylens.operators import distribution, profile
 from delaylens.operators.lookup import look_up
 from delaylens.operators.ordering import with_sort_order
@@ -77,16 +77,21 @@ def overview(dataset: DataFrame) -> DataFrame:
 
 def city_mode_summary(observations: DataFrame) -> DataFrame:
     """The delay distribution of each city and known mode."""
-    return delay_distribution(_with_mode(observations), "city", "transport_mode").selectExpr(
-        "city",
-        "transport_mode",
-        "observations",
-        "mean AS avg_predicted_delay_min",
-        "median AS median_predicted_delay_min",
-        "p90 AS p90_predicted_delay_min",
-        "delayed_5min_share_pct",
-        "negative_delay_share_pct",
-    )
+    return _delay_summary(_with_mode(observations), "city", "transport_mode")
+
+
+def circumstance_summary(dataset: DataFrame) -> DataFrame:
+    """The delay distribution by station type, kind of day, part of the day, rain and week, where each is known."""
+    rain, date = F.col("precipitation_mm_10min"), F.col("date")
+    circumstances = {
+        "station_type": F.col("station_type"),
+        "day_type": F.when(F.col("weekend"), "weekend").when(~F.col("weekend"), "workday"),
+        "day_period": day_period(F.col("hour")),
+        "rain": F.when(rain > 0, "wet").when(rain <= 0, "dry"),
+        "week": F.date_sub(date, F.weekday(date)).cast("string"),
+    }
+    labelled = melt(dataset.withColumns(circumstances), [DELAY], list(circumstances), "circumstance", "label")
+    return _delay_summary(labelled, "circumstance", "label")
 
 
 def hour_mode_summary(observations: DataFrame) -> DataFrame:
@@ -195,6 +200,18 @@ def approximate_journey_stops(departures: DataFrame) -> DataFrame:
     )
 
 
+def _delay_summary(observations: DataFrame, *by: str) -> DataFrame:
+    return delay_distribution(observations, *by).selectExpr(
+        *by,
+        "observations",
+        "mean AS avg_predicted_delay_min",
+        "median AS median_predicted_delay_min",
+        "p90 AS p90_predicted_delay_min",
+        "delayed_5min_share_pct",
+        "negative_delay_share_pct",
+    )
+
+
 def _with_mode(observations: DataFrame) -> DataFrame:
     return observations.where("transport_mode IS NOT NULL")
 

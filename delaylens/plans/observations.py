@@ -27,6 +27,7 @@ from delaylens.schemas import DELAY, DELAYED, DELAYED_FROM_MINUTES, DEPARTURE_SN
 SHORTEST_LEAD = timedelta(minutes=5)
 IDEAL_LEAD = timedelta(minutes=10)
 LONGEST_LEAD = timedelta(minutes=15)
+LEAD_BAND_MINUTES = 5
 
 TIMES = ("collection_timestamp", "scheduled_departure", "estimated_departure")
 _IDENTIFYING = (*JOURNEY_KEY, "city", "collection_timestamp", "scheduled_departure")
@@ -118,6 +119,25 @@ def selection_funnel(departures: DataFrame) -> DataFrame:
     )
 
 
+def lead_time_coverage(departures: DataFrame) -> DataFrame:
+    """Per five minutes of lead time, the journey stops that were shown, those with an estimate, and their delay.
+
+    A journey stop counts once in a band, with its mean delay there, however often it was shown.
+    """
+    band = F.floor(lead_minutes() / LEAD_BAND_MINUTES) * LEAD_BAND_MINUTES
+    return (
+        departures.where(_all_present(*_IDENTIFYING))
+        .groupBy(band.alias("lead_from_minutes"), *JOURNEY_KEY)
+        .agg(F.avg(delay_minutes()).alias("delay"))
+        .groupBy("lead_from_minutes")
+        .agg(
+            F.count("*").alias("journey_stops"),
+            F.count("delay").alias("journey_stops_with_estimate"),
+            F.avg("delay").alias("avg_predicted_delay_min"),
+        )
+    )
+
+
 def estimate_revisions(departures: DataFrame) -> DataFrame:
     """Per journey and stop, how its delay estimate moved from one snapshot to the next.
 

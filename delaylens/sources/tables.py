@@ -59,5 +59,5 @@ def spread(documents: DataFrame) -> DataFrame:
     tables of many files, are parallel already and are not shuffled.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    is_small = 0 < len(documents.inputFiles()) < cores and documents.rdd.getNumPartitions() <= cores
+    is_small = 0 < len(documents.inputFiles()) < cores and documents.rdd.getNumPartitions() < 2 * cores
     return documents.repartition(cores) if is_small else documents
