@@ -6,11 +6,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from delaylens.jobs import collection, exploration, integration
+from delaylens.jobs import associations, collection, exploration, integration, warehouse
 from delaylens.operators.asof import asof_join
 from delaylens.operators.lookup import broadcast_if_small, look_up
 from delaylens.operators.ordering import magnitude_block
-from tests.settings import NO_BROADCASTS, session_settings
+from tests.comparing import assert_same_rows, records
+from tests.settings import MANY_PARTITIONS, NO_BROADCASTS, session_settings
 
 LOW_SKEW_THRESHOLD = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
@@ -109,3 +110,15 @@ def test_the_as_of_join_copes_with_a_key_that_has_ten_billion_candidate_pairs(sp
 def test_the_values_of_a_large_group_are_spread_over_many_blocks(spark):
     blocks = spark.range(-50_000, 250_000).groupBy(magnitude_block(F.col("id") / 1000)).count()
     assert blocks.agg(F.max("count")).first()[0] < 300
+
+
+@pytest.mark.parametrize("job", [warehouse.sql_weather_joined_view, associations.delay_average_ranks])
+def test_ids_and_ranks_survive_the_loss_of_all_that_executors_hold(spark, small_sample, job):
+    with session_settings(spark, MANY_PARTITIONS):
+        result = job(spark, small_sample)
+        before = records(result)
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        assert_same_rows(result, before)
