@@ -50,12 +50,12 @@ class Dialect:
         ``columns`` maps each output column to the header names that it may have, best first. Its
         values are text; an absent column and an empty or missing field are null.
         """
-        positions = F.array(*(_position(names) for names in columns.values()))
+        positions = {f"_{name}_at": _position(headers) for name, headers in columns.items()}
         numbered = F.posexplode(F.regexp_extract_all("text", F.lit(self._record), 0))
-        values = (f"nullif(get(_values, _positions[{index}]), '') AS `{name}`" for index, name in enumerate(columns))
+        values = (f"nullif(get(_values, `_{name}_at`), '') AS `{name}`" for name in columns)
         return (
-            with_computed_once(files, {"_positions": positions})
-            .select(*keep, "_positions", numbered.alias("record_number", "_record"))
+            with_computed_once(files, positions)
+            .select(*keep, *positions, numbered.alias("record_number", "_record"))
             .where("record_number > 0")
             .withColumn("_values", self._values(F.col("_record")))
             .selectExpr(*keep, "record_number", *values)

@@ -33,13 +33,9 @@ def departure_records(snapshot_files: DataFrame) -> DataFrame:
     """One typed row per record of the departure files. A file without lead times gets them computed."""
     files = _open(snapshot_files, DEPARTURE_FILE).withColumn("has_lead", F.array_contains("header", _LEAD))
     records = DIALECT.records(files, ["source_file", "has_lead"], {name: [name] for name in _DEPARTURE_COLUMNS})
-    # Typed in one step, a record would need a generated method too long for the JVM to compile.
-    typed = parsed_columns(_DEPARTURE_COLUMNS)
-    times = {name: typed.pop(name) for name, kind in _DEPARTURE_COLUMNS.items() if kind == "timestamp"}
     computed_lead = minutes_between("collection_timestamp", "scheduled_departure")
     return (
-        with_computed_once(records, typed)
-        .withColumns(times)
+        with_computed_once(records, parsed_columns(_DEPARTURE_COLUMNS))
         .withColumn(_LEAD, F.when(F.col("has_lead"), F.col(_LEAD)).otherwise(computed_lead))
         .select("source_file", *_DEPARTURE_COLUMNS)
     )
