@@ -25,6 +25,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toString()
 
+    def arrow_uri(self) -> str:
+        """The path as PyArrow spells it, for tasks that open files themselves."""
+        scheme, _, location = self.qualified_path().partition(":")
+        return location if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{location}"
+
     def exists(self) -> bool:
         """Whether there is anything at the path."""
         file_system, path = self._resolve()
