@@ -39,3 +39,9 @@ def bag(table: DataFrame, *columns: str) -> Counter:
         return tuple(map(frozen, value)) if isinstance(value, list | tuple) else value
 
     return Counter(frozen(row) for row in table.select(*columns or ["*"]).collect())
+
+
+def runs_python(table: DataFrame) -> bool:
+    """Whether the plan of ``table`` hands rows to a Python worker."""
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    return any(name in plan for name in ("Python", "Pandas", "Arrow"))
