@@ -11,11 +11,18 @@ from delaylens.llm import quality, toxicity
 from delaylens.llm.bpe import Tokenizer, encode_documents, read_ranks
 from delaylens.llm.contamination import find_contamination
 from delaylens.llm.documents import read_corpus_table
+from delaylens.llm.inverted_index import build_index
+from delaylens.llm.licences import fit_licence_model, scan_licences
 from delaylens.llm.repeats import cut_repeats
+from delaylens.llm.search import search
 from delaylens.llm.simhash import near_duplicate_groups
+from delaylens.llm.warc_reader import read_packages, resolve_revisits
+from delaylens.llm.warc_writer import PAGE_ID_HEADER, write_packages
 from delaylens.sources.tables import spread
+from delaylens.storage.scratch import materialize, new_scratch_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+QUERY_EVERY = 100
 
 # The modulus and remainder of an id's CRC-32 that keep its label from a classifier, for evaluation.
 QUALITY_HOLDOUT = (3, 1)
@@ -32,6 +39,19 @@ def training_labels(spark: SparkSession, data_dir: str, holdout: tuple[int, int]
     return read_corpus_table(spark, data_dir, "labels").where(~_is_held_out(holdout))
 
 
+def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pack every page into ZIP-packaged WARC files, storing equal payloads once, and report what reads back."""
+    packages = write_packages(read_corpus_table(spark, data_dir, "pages"), out_dir or new_scratch_folder(spark))
+    return resolve_revisits(read_packages(packages), PAGE_ID_HEADER).select(
+        F.col("key").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long"),
+        "error",
+    )
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and the digests of both results."""
     tokenizer = multilingual_tokenizer(spark, tokenizer_dir)
@@ -73,6 +93,19 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_prediction(QUALITY_HOLDOUT, quality.THRESHOLD))
 
 
+def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all documents for the whole text of each whose id is divisible by 100, and report the ten best by BM25."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    queries = docs.where(F.col("doc_id") % QUERY_EVERY == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search(materialize(build_index(spread(docs))), queries)
+
+
+def identify_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every paragraph of every document, and report the licences that their notices confirm."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return scan_licences(docs, fit_licence_model(docs))
+
+
 def find_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for every document the words and benchmark items that it shares in runs of ten words."""
     found = find_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
