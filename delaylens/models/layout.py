@@ -3,17 +3,20 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from delaylens.storage.scratch import materialize
 
 MAX_ROWS_PER_TASK = 250_000
+_USUAL_TASKS = 32
 
 
-def task_count(spark: SparkSession, row_count: int, min_rows_per_task: int) -> int:
-    """A task per core; fewer if they would hardly pay for their start, more if they would grow too large."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // min_rows_per_task)
-    return max(1, worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK))
+def task_count(row_count: int, min_rows_per_task: int) -> int:
+    """A few dozen tasks; fewer if they would hardly pay for their start, more if they would grow too large.
+
+    The cluster has no say, because seeded sampling follows the partitions: the same rows give the same model anywhere.
+    """
+    return max(1, min(_USUAL_TASKS, row_count // min_rows_per_task), math.ceil(row_count / MAX_ROWS_PER_TASK))
 
 
 def lay_out(rows: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
