@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from delaylens.functions.parsing import parse_number
 from delaylens.functions.text import null_if_empty
 from delaylens.sources.tables import spread
-from delaylens.sources.xml_records import XmlLayout, elements, has_element
+from delaylens.sources.xml_records import XmlLayout, has_element
 
 # The element that holds each column of a search hit.
 SEARCH = XmlLayout(
@@ -32,7 +32,7 @@ def candidate_stops(searches: DataFrame) -> DataFrame:
     """One row per hit of the parsed ``searches`` that is a stop rather than an address."""
     hit = F.col("hit")
     texts = {name: SEARCH.text(hit, name) for name in SEARCH.fields}
-    texts["modes"] = F.concat_ws(", ", F.array_remove(elements(hit, SEARCH.fields["modes"]), ""))
+    texts["modes"] = F.concat_ws(", ", F.array_remove(SEARCH.texts(hit, "modes"), ""))
     typed = {
         **{name: null_if_empty(F.col(name)) for name in ("stop_id", "stop_name", "complete")},
         **{name: parse_number(F.col(name)) for name in ("latitude", "longitude", "probability")},

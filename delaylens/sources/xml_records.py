@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from delaylens.operators.reshape import with_computed_once
+from delaylens.sources import xml_syntax
 
 HTTP_OK = 200
 
@@ -19,9 +20,6 @@ _OPTIONS = {
     "wildcardColName": "_other",
     "columnNameOfCorruptRecord": "_broken",
 }
-_PROLOG = r"^\x{FEFF}?(<\?xml\s[^>]*+>)?(\s*+<!DOCTYPE[^>\[]*+>)?"
-_USED_PREFIX = r"(?s)<(?:!--.*?-->|!\[CDATA\[.*?\]\]>|([\w.-]++):)"
-_DECLARED_PREFIX = r"xmlns:([\w.-]++)"
 
 
 @dataclass(frozen=True)
@@ -39,28 +37,34 @@ class XmlLayout:
         """Replace each ``body`` by its list of ``records`` and the ``problem``, if any, with the response."""
         # The parser stops at the end of the root element. A wrapper makes it read on, so that text or
         # a second document after that end is noticed.
-        wrapped = F.concat(F.lit("<body>"), F.regexp_replace("body", _PROLOG, ""), F.lit("</body>"))
+        leaves = {path.rpartition("/")[2] for path in self.fields.values()}
+        wrapped = F.concat(F.lit("<body>"), xml_syntax.mark_own_text(F.col("body"), leaves), F.lit("</body>"))
         paths = [f"{self.record}/{path}" for path in self.fields.values()]
         schema = _schema([*paths, "_text", "_other"]).add("_broken", StringType())
         status = F.col("http_status")
-        tree = F.from_xml(F.when(status == HTTP_OK, wrapped), schema, _OPTIONS)
-        parsed = with_computed_once(responses, {"body": tree, "_undeclared": _undeclared_prefixes("body")})
+        bodies = responses.withColumn("body", F.when(status == HTTP_OK, xml_syntax.without_prolog(F.col("body"))))
+        tree, unbound = F.from_xml(wrapped, schema, _OPTIONS), xml_syntax.has_unbound_prefix(F.col("body"))
+        parsed = with_computed_once(bodies, {"body": tree, "_unbound": unbound})
 
         document = F.col("body")
         roots = _length(document[self.record.partition("/")[0]]) + _length(document["_other"])
         stray_text = F.concat_ws("", document["_text"]).rlike(r"\S")
-        is_malformed = document["_broken"].isNotNull() | (roots != 1) | stray_text | (F.size("_undeclared") > 0)
+        is_malformed = document["_broken"].isNotNull() | (roots != 1) | stray_text | F.col("_unbound")
         problem = (
             F.when(status.isNull(), "no response")
             .when(status != HTTP_OK, F.format_string("HTTP status %d", status))
             .when(is_malformed, "malformed XML")
         )
         records = F.coalesce(F.when(problem.isNull(), elements(document, self.record)), F.array())
-        return parsed.withColumns({"problem": problem, "records": records}).drop("body", "_undeclared")
+        return parsed.withColumns({"problem": problem, "records": records}).drop("body", "_unbound")
 
     def text(self, record: Column, field: str) -> Column:
-        """Untrimmed text of the field's first element; empty text or null if there is none."""
-        return F.get(elements(record, self.fields[field]), 0)
+        """Untrimmed text of the field's first element, up to its first child; empty or null if there is none."""
+        return xml_syntax.own_text(F.get(elements(record, self.fields[field]), 0))
+
+    def texts(self, record: Column, field: str) -> Column:
+        """The same for all elements of the field."""
+        return F.transform(elements(record, self.fields[field]), xml_syntax.own_text)
 
 
 def elements(parent: Column, path: str) -> Column:
@@ -77,12 +81,6 @@ def has_element(parent: Column, path: str) -> Column:
     return _length(elements(parent, path)) > 0
 
 
-def _undeclared_prefixes(body: str) -> Column:
-    """The element prefixes without a namespace, which Spark's parser lets pass."""
-    used, declared = (F.regexp_extract_all(body, F.lit(pattern)) for pattern in (_USED_PREFIX, _DECLARED_PREFIX))
-    return F.array_except(used, F.array_append(declared, ""))
-
-
 def _length(array: Column) -> Column:
     return F.coalesce(F.array_size(array), F.lit(0))
 

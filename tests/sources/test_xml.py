@@ -49,9 +49,34 @@ def event(service="<JourneyRef>J1</JourneyRef>", call="<rt:StopPointRef>P1</rt:S
     return f"<StopEvent><ThisCall><CallAtStop>{call}</CallAtStop></ThisCall><Service>{service}</Service></StopEvent>"
 
 
+def well_formed_variants(body, leaf):
+    """Rare but legal spellings of ``body``, which has an element ``leaf``."""
+    start, end = f"<{leaf}>", f"</{leaf}>"
+    subset = """<!DOCTYPE Planner [<!-- it's ] --><!ELEMENT Planner ANY><!ENTITY own "a]>b">]>"""
+    return {
+        "comment before the doctype": body.replace("<Planner", "<!-- note --><!DOCTYPE Planner><Planner"),
+        "internal subset": body.replace("<Planner", f"{subset}<Planner").replace(end, f"&own;{end}"),
+        "child after the text": body.replace(end, f"<b>x</b>tail{end}"),
+        "child before the text": body.replace(start, f"{start}<b/>"),
+        "prefix declared further in": body.replace(start, f"<in:a xmlns:in='urn:in' in:b='c:d'><in:e/></in:a>{start}"),
+        "colons in the text": body.replace(end, f" see: this{end}"),
+    }
+
+
+def malformed_variants(body, leaf):
+    """Misuses of namespace prefixes."""
+    start = f"<{leaf}>"
+    return {
+        "unbound attribute prefix": body.replace(start, f"<{leaf} no:such='1'>"),
+        "prefix outside its scope": body.replace(start, f"<a xmlns:in='urn:in'></a><in:b/>{start}"),
+        "prefix after an empty element": body.replace(start, f"<a xmlns:in='urn:in'/><in:b/>{start}"),
+    }
+
+
 # These unusual and deliberately damaged bodies are made up for the test.
 USUAL = board(event())
 ODD_BOARDS = {
+    **well_formed_variants(USUAL, "JourneyRef"),
     "repeats": board(event(), event()),
     "no departures": board(),
     "parts missing": board("", "<StopEvent/>", "<StopEvent><Service/></StopEvent>", event("", ""), event()),
@@ -66,6 +91,7 @@ ODD_BOARDS = {
     "other document": "<html><body>Try again later</body></html>",
 }
 BROKEN_BOARDS = {
+    **malformed_variants(USUAL, "JourneyRef"),
     "cut off": USUAL[:-12],
     "text after the end": USUAL + "oops",
     "two documents": USUAL + "<Planner/>",
@@ -189,6 +215,9 @@ def test_stop_searches_equal_what_element_tree_finds(spark, sample, tmp_path, ou
     body = answer("LocationDelivery", *hits, "<PlaceResult/>")
     odd = {"search_id": -1, "search_name": "odd", "http_status": 200, "body": body}
     responses = [*read_rows(sample, "place_responses"), odd, odd | {"search_id": -2, "body": body[:-1]}]
+    variants = well_formed_variants(body, "StopPlaceRef") | malformed_variants(body, "StopPlaceRef")
+    variants["child in a mode"] = body.replace("bus<", "bus<b>x</b><")
+    responses += [odd | {"search_id": -number, "body": text} for number, text in enumerate(variants.values(), 3)]
     documents = {row["search_id"]: plain_parsers.xml_document(row) for row in responses}
     expected = [
         {
