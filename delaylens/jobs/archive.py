@@ -7,7 +7,7 @@ from delaylens.jobs.inputs import Inputs
 from delaylens.operators.profile import changes
 from delaylens.operators.reshape import stack
 from delaylens.plans import archive
-from delaylens.storage.loose_files import can_unpack, unpack_files
+from delaylens.storage.loose_files import unpack_files
 from delaylens.storage.results import ResultStore
 from delaylens.storage.scratch import materialize
 
@@ -47,15 +47,13 @@ def archive_raw_responses(spark: SparkSession, data_dir: str, out_dir: str | Non
     ``unnameable_responses`` instead.
     """
     inputs = Inputs(spark, data_dir)
-    responses = inputs["board_responses"]
+    files = archive.response_files(inputs["board_responses"], inputs["stops"])
     with ResultStore(spark, out_dir).publish("raw_responses") as release:
-        index = release.write("index", archive.response_files(responses, inputs["stops"]))
-        bodies = responses.select("request_id", F.col("body").cast("binary").alias("content"))
-        unpack_files(bodies.join(index, "request_id"), release.attach("responses"))
-        unnameable = index.where(~can_unpack())
+        index = release.write("index", unpack_files(files, release.attach("responses")))
+        unnameable = index.where("content IS NOT NULL")
         if not unnameable.isEmpty():
-            release.write("unnameable_responses", bodies.join(unnameable, "request_id"))
-    return index
+            release.write("unnameable_responses", unnameable)
+    return index.drop("content")
 
 
 def check_input_readiness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

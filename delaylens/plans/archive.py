@@ -1,6 +1,6 @@
 """Decide what goes into the archive, and check the archived inputs before an analysis."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylens.functions.text import file_safe
@@ -16,28 +16,32 @@ from delaylens.storage.scratch import materialize
 RUN_COUNTS = ("departure_rows", "departure_cities", "departure_stations", "weather_rows", "weather_cities")
 INPUT_GROUPS = ("departures", "weather", "coordinates")
 
+_TASKS_PER_RUN = 256
+
 
 def response_files(board_responses: DataFrame, stops: DataFrame) -> DataFrame:
     """Name each successful response ``RUN/CITY_TYPE_STOP.xml``; of several with one name, keep the latest.
 
-    Only ids and sizes are shuffled, never the bodies.
+    Each successful body is shuffled once, as ``content``. A run goes to a fixed number of tasks: one
+    would be stalled by a huge run, and all would each have to create its folder.
     """
     name = F.concat_ws("_", file_safe(F.col("city")), "station_type", file_safe(F.col("station_name")))
     successful = board_responses.where((F.col("http_status") == HTTP_OK) & F.col("body").isNotNull())
-    recency = F.struct("collection_timestamp", "request_id", F.octet_length("body").cast("bigint").alias("byte_count"))
-    latest = F.max("recency")
+    named = look_up(successful, stops.select("station_id", name.alias("name")), ["station_id"]).dropna(subset="name")
+    same_file = Window.partitionBy("batch_id", "share", "name")
+    newest_first = same_file.orderBy(F.desc("collection_timestamp"), F.desc("request_id"))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        look_up(
-            successful.select("batch_id", "station_id", recency.alias("recency")),
-            stops.select("station_id", name.alias("name")),
-            ["station_id"],
-        )
-        .where("name IS NOT NULL")
-        .groupBy(F.expr("concat(batch_id, '/', name, '.xml')").alias("file_path"))
-        .agg(
-            latest["request_id"].alias("request_id"),
-            F.count("*").alias("responses"),
-            latest["byte_count"].alias("byte_count"),
+        named.withColumn("share", F.pmod(F.xxhash64("name"), F.lit(_TASKS_PER_RUN)))
+        .repartition("batch_id", "share")
+        .withColumns({"place": F.row_number().over(newest_first), "responses": F.count("*").over(whole)})
+        .where("place = 1")
+        .selectExpr(
+            "concat(batch_id, '/', name, '.xml') AS file_path",
+            "request_id",
+            "responses",
+            "bigint(octet_length(body)) AS byte_count",
+            "binary(body) AS content",
         )
     )
 

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from delaylens.operators.lookup import broadcast_if_small, look_up
-from delaylens.session import full_width
+from delaylens.storage.folders import Folder
 
 _FORMAT = {
     "header": True,
@@ -16,9 +15,7 @@ _FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-
-# A file with line breaks inside quotes is read by a single task, so files must stay moderate.
-MAX_RECORDS_PER_FILE = 250_000
+_UNNAMED_RUN = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -39,23 +36,26 @@ def write_readable_csv(rows: DataFrame, path: str, decimals: int | None = None)
 
 
 def write_csv_per_run(rows: DataFrame, path: str) -> None:
-    """Write each collection run to ``path/run=BATCH_ID`` as one file; an oversized run is salted into several.
+    """Write each collection run's snapshot: the folder ``path/run=BATCH_ID``, in which every part has the header."""
+    _writer(rows.withColumn("run", F.col("batch_id")).hint("rebalance", "run")).partitionBy("run").csv(path)
+
 
-    The number of tasks is fixed, because creating many small files is slow however few bytes they hold.
-    """
-    file_counts = rows.groupBy("batch_id").agg(F.ceil(F.count("*") / MAX_RECORDS_PER_FILE).alias("_files"))
-    salt = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
-    tasks = full_width(rows.sparkSession)
-    by_run = look_up(rows, broadcast_if_small(file_counts), ["batch_id"]).repartition(tasks, "batch_id", salt)
-    _writer(by_run.selectExpr(*rows.columns, "batch_id AS run")).partitionBy("run").csv(path)
+def read_run_files(snapshots: Folder) -> DataFrame:
+    """The parts that :func:`write_csv_per_run` wrote: ``batch_id``, its escaped form ``run``, and ``content``."""
+    run = F.replace(F.regexp_extract("path", r"/run=([^/]*)/[^/]*\z", 1), F.lit(_UNNAMED_RUN))
+    batch_id = F.url_decode(F.replace(run, F.lit("+"), F.lit("%2B")))
+    files = snapshots.spark.read.format("binaryFile").load(snapshots.path, recursiveFileLookup=True)
+    return files.select(batch_id.alias("batch_id"), run.alias("run"), "content")
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read what :func:`write_csv` wrote, every column as text; files whose headers differ are an error."""
     # With the default null marker, which is empty text, a quoted empty field would turn null too.
     reader = spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False, nullValue="\0null\0")
-    return reader.csv(path)
+    rows = reader.csv(path)
+    has_crlf_lines = any(name.endswith("\r") for name in rows.columns)
+    return reader.csv(path, lineSep="\r\n") if has_crlf_lines else rows
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**_FORMAT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    return rows.write.options(**_FORMAT)

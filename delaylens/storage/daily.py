@@ -1,66 +1,117 @@
-"""A table that is kept up to date by rewriting only the days that change."""
+"""A Parquet table that is kept up to date by appending changes to the days that they concern."""
 
-from collections.abc import Collection
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from delaylens.operators.small import MAX_DAYS, collect_bounded, small_table
 from delaylens.schemas import Schema, ddl
-from delaylens.storage import versions
 from delaylens.storage.folders import Folder
 
+UPDATE = "_update"
+MERGE_WIDTH = 8
+
 _PARTITION = "epoch_day"
 
 
 class DailyTable:
-    """Parquet partitioned by ``day``, a non-null day number derived from each row.
+    """Rows divided by ``day``, a non-null day number derived from each row's key.
+
+    An update adds a *layer* to each day that it touches, so it costs as much as its own rows. On
+    reading, ``resolve`` reduces the rows of all layers to one per key; it also sees the number of
+    each row's :data:`UPDATE`. Whenever a day has eight layers that were merged equally often, they
+    become one. A day thus has few layers, and a row is rewritten once per eightfold growth of its day.
 
-    An update is a new version that holds the changed days; its marker names the version in which
-    every day was last written. Updates are therefore atomic and cost as much as the days they
-    touch, however long the history. There must be one writer at a time.
+    The state is the newest of the consecutively numbered files in ``_log``, which also records each layer's
+    range of ``span``. Writing that file makes an update atomic. There must be one writer at a time.
     """
 
-    def __init__(self, folder: Folder, schema: Schema, day: Column):
-        self.folder = folder
-        self.schema = schema
-        self.day = day
+    def __init__(
+        self,
+        folder: Folder,
+        schema: Schema,
+        day: Column,
+        resolve: Callable[[DataFrame], DataFrame],
+        span: Column | None = None,
+    ):
+        self.folder, self.schema, self.day = folder, schema, day
+        self._resolve, self._span = resolve, span
+        self._log, self._newest = folder / "_log", 0
 
     def days_of(self, rows: DataFrame) -> set[int]:
         """The days into which ``rows`` fall."""
         return {day for (day,) in collect_bounded(rows.select(self.day).distinct(), MAX_DAYS, "days")}
 
-    def read(self, days: Collection[int] | None = None) -> DataFrame:
-        """The current rows of the given days, or of all."""
-        paths = [
-            (self.folder / version / f"{_PARTITION}={day}").path
-            for day, version in self._state()["days"].items()
-            if days is None or int(day) in days
-        ]
-        spark = self.folder.spark
-        return spark.read.schema(ddl(self.schema)).parquet(*paths) if paths else small_table(spark, [], self.schema)
+    def read(self, days: Collection[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of the given days and keys, or of all. Days of one layer need no shuffle."""
+        wanted = [layers for day, layers in self._state()["days"].items() if days is None or int(day) in days]
+        settled = self._scan(layers[0] for layers in wanted if len(layers) == 1)
+        layered = self._scan(layer for layers in wanted if len(layers) > 1 for layer in layers)
+        if keys is not None:
+            settled, layered = (rows.join(keys, keys.columns, "left_semi") for rows in (settled, layered))
+        return settled.select(*self.schema).union(self._resolve(layered).select(*self.schema))
 
-    def with_stored_neighbours(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the stored rows of the same days, in the columns of ``rows``."""
-        return rows.unionByName(self.read(self.days_of(rows)).select(*rows.columns))
+    def versions_within(self, values: Collection[int]) -> DataFrame:
+        """All rows, superseded ones too, of the layers whose range of ``span`` includes one of ``values``."""
+        layers = (layer for layers in self._state()["days"].values() for layer in layers)
+        return self._scan(layer for layer in layers if any(layer["low"] <= value <= layer["high"] for value in values))
 
     def includes(self, increment: int) -> bool:
         """Whether the stream increment with that number has been applied."""
         return increment <= self._state()["increment"]
 
-    def replace_days(self, rows: DataFrame, increment: int | None = None) -> None:
-        """Make ``rows`` the whole content of each day that they fall into, noting the ``increment``."""
+    def append(self, rows: DataFrame, increment: int | None = None) -> None:
+        """Add ``rows``, which hold each key once, noting the ``increment``."""
         state = self._state()
-        name = versions.new_version(self.folder)
-        version = self.folder / name
-        by_day = rows.select(*self.schema).withColumn(_PARTITION, self.day)
-        by_day.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(version.path)
-        for entry in version.names():
-            column, _, day = entry.partition("=")
-            if column == _PARTITION:
-                state["days"][day] = name
+        number, days = self._newest + 1, state["days"]
+        crowded = {}
+        for day, layer in self._write(rows, number).items():
+            layers, merges, due = [*days.get(day, []), layer], 0, 1
+            while sum(older["merges"] == merges for older in layers[:-1]) == MERGE_WIDTH - 1:
+                merges, due = merges + 1, due + MERGE_WIDTH - 1
+            days[day] = layers
+            if merges:
+                days[day], crowded[day] = layers[:-due], layers[-due:]
+        if crowded:
+            merged = self._resolve(self._scan(layer for layers in crowded.values() for layer in layers))
+            for day, layer in self._write(merged, number).items():
+                days[day].append(layer | {"merges": crowded[day][0]["merges"] + 1})
         if increment is not None:
             state["increment"] = increment
-        versions.mark_published(version, state)
+        self._log.create_text(f"{number}.json", json.dumps(state))
+
+    def _write(self, rows: DataFrame, number: int) -> dict[str, dict]:
+        """Store ``rows`` in a new folder, and describe the layer of each of their days."""
+        target = self.folder / f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        by_day = rows.select(*self.schema).withColumns({UPDATE: F.lit(number), _PARTITION: self.day})
+        by_day.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target.path)
+        names = (name for name in target.names() if name.startswith(_PARTITION))
+        layers = {name.partition("=")[2]: {"path": f"{target.name}/{name}", "merges": 0} for name in names}
+        if self._span is not None:
+            spans = self._scan(layers.values()).groupBy(self.day).agg(F.min(self._span), F.max(self._span))
+            for day, low, high in collect_bounded(spans, MAX_DAYS, "days"):
+                layers[str(day)].update(low=low, high=high)
+        return layers
+
+    def _scan(self, layers: Iterable[dict]) -> DataFrame:
+        spark, schema = self.folder.spark, {**self.schema, UPDATE: "int"}
+        paths = [(self.folder / layer["path"]).path for layer in layers]
+        return spark.read.schema(ddl(schema)).parquet(*paths) if paths else small_table(spark, [], schema)
 
     def _state(self) -> dict:
-        return next((state for _, state in versions.published(self.folder)), {"days": {}, "increment": -1})
+        """The newest state file is found by doubling and halving steps from the last one seen, without any listing."""
+
+        def is_unused(number: int) -> bool:
+            return not self._log.contains(f"{number}.json")
+
+        step = 1
+        while not is_unused(self._newest + step):
+            self._newest, step = self._newest + step, 2 * step
+        self._newest += bisect_left(range(self._newest + 1, self._newest + step), True, key=is_unused)
+        if not self._newest:
+            return {"days": {}, "increment": -1}
+        return json.loads(self._log.read_text(f"{self._newest}.json"))

@@ -1,6 +1,9 @@
 """Listings and small text files on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +49,26 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
+    def empty_files(self) -> Iterator[tuple[str, datetime]]:
+        """The relative path and time of each file without bytes below the folder, hidden ones excepted."""
+        file_system, top = self._resolve()
+        waiting = [("", top)]
+        while waiting:
+            prefix, folder = waiting.pop()
+            for status in file_system.listStatus(folder):
+                name = status.getPath().getName()
+                if name.startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    waiting.append((f"{prefix}{name}/", status.getPath()))
+                elif status.getLen() == 0:
+                    yield prefix + name, datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         file_system, path = (self / name)._resolve()
@@ -58,7 +81,7 @@ class Folder:
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that readers see whole or not at all. It must not exist yet."""
         file_system, path = (self / name)._resolve()
-        _, draft = (self / f"_{name}.draft")._resolve()
+        _, draft = (self / f"_{name}.{uuid.uuid4().hex}.draft")._resolve()
         if file_system.exists(path):
             raise FileExistsError(path.toString())
         stream = file_system.create(draft, False)

@@ -3,8 +3,10 @@
 import posixpath
 from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.storage.folders import Folder
@@ -21,20 +23,27 @@ def can_unpack() -> Column:
     return F.forall(F.split("file_path", "/"), is_legal)
 
 
-def unpack_files(files: DataFrame, folder: Folder) -> None:
-    """Have the executors write each file that :func:`can_unpack` below ``folder``.
+def unpack_files(files: DataFrame, folder: Folder) -> DataFrame:
+    """``files``, which when computed have the executors write each one that :func:`can_unpack` below ``folder``.
 
-    A retried task writes the same bytes to the same names, so losing an executor does no harm.
+    The ``content`` of a written file is null in the result. A retried task writes the same bytes to
+    the same names, so losing an executor does no harm.
     """
-    scheme, _, location = folder.qualified_path().partition(":")
-    uri = location if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{location}"
+    uri, columns = folder.arrow_uri(), files.columns
 
-    def write_partition(rows: Iterator[Row]) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)
-        for file_path, content in rows:
-            target = f"{root}/{file_path}"
-            file_system.create_dir(posixpath.dirname(target))
-            with file_system.open_output_stream(target, compression=None) as stream:
-                stream.write(content)
-
-    files.where(can_unpack()).select("file_path", "content").foreachPartition(write_partition)
+        made = set()
+        for batch in batches:
+            legal = batch.filter(batch["is_legal"])
+            for file_path, content in zip(legal["file_path"].to_pylist(), legal["content"]):
+                target = f"{root}/{file_path}"
+                if (parent := posixpath.dirname(target)) not in made:
+                    file_system.create_dir(parent)
+                    made.add(parent)
+                with file_system.open_output_stream(target, compression=None) as stream:
+                    stream.write(content.as_buffer())
+            left_over = pc.if_else(batch["is_legal"], None, batch["content"])
+            yield pa.record_batch({name: left_over if name == "content" else batch[name] for name in columns})
+
+    return files.withColumn("is_legal", can_unpack()).mapInArrow(write, files.schema.toNullable())

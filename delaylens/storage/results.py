@@ -17,22 +17,23 @@ from delaylens.storage.scratch import new_scratch_folder
 
 log = logging.getLogger(__name__)
 
-# Keeps every file small enough to be fingerprinted in one piece.
-MAX_RECORDS_PER_FILE = 2_000_000
-
 
 @dataclass
 class Release:
-    """One version of everything that a job writes: Parquet tables and other ``attachments``."""
+    """One version of everything that a job writes: Parquet tables and other ``attachments``.
+
+    ``source`` describes the inputs, for a release that later jobs use in their place.
+    """
 
     folder: Folder
     tables: dict[str, dict] = field(default_factory=dict)
     attachments: list[str] = field(default_factory=list)
+    source: dict | None = None
 
     def write(self, name: str, table: DataFrame | Callable[[], DataFrame]) -> DataFrame:
         """Store a table, or the table that a function builds, and return the stored copy."""
         rows = table if isinstance(table, DataFrame) else table()
-        rows.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet((self.folder / name).path)
+        rows.write.parquet((self.folder / name).path)
         self.tables[name] = rows.schema.jsonValue()
         return self.read(name)
 
@@ -60,12 +61,13 @@ class ResultStore:
         self.own_releases: dict[str, Release] = {}
 
     @contextmanager
-    def publish(self, job: str) -> Iterator[Release]:
+    def publish(self, job: str, source: dict | None = None) -> Iterator[Release]:
         """Collect a job's outputs and make them current together, unless the block raises."""
         parent = self.root / job
-        release = Release(parent / versions.new_version(parent))
+        release = Release(parent / versions.new_version(parent), source=source)
         yield release
-        versions.mark_published(release.folder, {"tables": release.tables, "attachments": release.attachments})
+        contents = {"tables": release.tables, "attachments": release.attachments, "source": source}
+        versions.mark_published(release.folder, contents)
         self.own_releases[job] = release
         log.info("Published %s", release.folder.path)
 
@@ -77,6 +79,16 @@ class ResultStore:
         """The release published through this object, else the newest; overlapping runs thus never mix."""
         return self.own_releases.get(job) or next(self.history(job), None)
 
+    def has_current(self, job: str, source: dict) -> bool:
+        """Whether the job has been published. It is an error if that was from other inputs than ``source``."""
+        release = self.current(job)
+        if release and release.source != source:
+            raise InputError(
+                f"{release.folder.path} was built from {release.source}, not from {source}; "
+                "build it again or choose another folder"
+            )
+        return release is not None
+
     def read(self, job: str, name: str) -> DataFrame:
         """The current version of one table."""
         return self.read_all({job: [name]})[name]

@@ -2,6 +2,6 @@
 
 Boards and readings can be days late and still change a result, so a watermark would either drop them
 or hold all history in the state store. The jobs here keep their state in the result table itself:
-each increment is merged into the days that it touches and published atomically, together with its
+each increment appends its changes to the days that it touches, atomically and together with its
 number. A restarted query replays its last increment, finds the number recorded, and skips it.
 """

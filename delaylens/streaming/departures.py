@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from delaylens.functions.times import MICROS_PER_MINUTE, micros_between
-from delaylens.plans.observations import best_board_rows, select_observations
+from delaylens.plans.observations import select_observations
 from delaylens.schemas import DEPARTURE_SNAPSHOTS, OBSERVATION, ddl
 from delaylens.storage.daily import DailyTable
 from delaylens.storage.folders import Folder
-from delaylens.storage.scratch import materialize
 from delaylens.streaming import increments
-from delaylens.streaming.tables import journey_table, utc_day
+from delaylens.streaming.tables import operating_day, utc_day
 
 _WINDOW_KEY = {"window_length": "string", "window_start": "timestamp", "window_end": "timestamp", "city": "string"}
 # Delays are summed as whole microseconds, so the order of increments cannot change a mean.
@@ -57,52 +56,48 @@ class LiveObservations:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = journey_table(Folder(spark, path), OBSERVATION)
+        self._table = DailyTable(Folder(spark, path), OBSERVATION, operating_day(), select_observations)
 
     def follow(self, departures: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Merge the stream ``departures`` into the stored observations."""
-        return increments.keep_updated(self._table, departures, self._merged, interval)
+        return increments.keep_updated(self._table, departures, select_observations, interval)
 
     def read(self) -> DataFrame:
         """The current observations."""
         return self._table.read()
 
-    def _merged(self, increment: DataFrame) -> DataFrame:
-        challengers = materialize(best_board_rows(increment))
-        return select_observations(self._table.with_stored_neighbours(challengers))
-
 
 class DelayWindows:
     """Row counts and mean delay per city in every UTC hour and UTC day of collection."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = DailyTable(Folder(spark, path), {**_WINDOW_KEY, **_WINDOW_SUMS}, utc_day("window_start"))
+        self._table = DailyTable(Folder(spark, path), {**_WINDOW_KEY, **_WINDOW_SUMS}, utc_day("window_start"), _totals)
 
     def follow(self, departures: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Add the stream ``departures`` to the windows in which its rows were collected, however late they come."""
-        return increments.keep_updated(self._table, departures, self._merged, interval)
+        return increments.keep_updated(self._table, departures, _windows, interval)
 
     def read(self) -> DataFrame:
         """The current windows, the unfinished ones included."""
         mean = F.try_divide(F.col("delay_micros").cast("double"), "rows_with_delay") / MICROS_PER_MINUTE
         return self._table.read().withColumn("avg_predicted_delay_min", mean).drop("delay_micros")
 
-    def _merged(self, increment: DataFrame) -> DataFrame:
-        delay = micros_between("scheduled_departure", "estimated_departure")
-        hours = materialize(
-            increment.dropna(subset=["city", "collection_timestamp"])
-            .groupBy(F.window("collection_timestamp", "1 hour").alias("hour"), "city")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count(delay).alias("rows_with_delay"),
-                F.sum(delay.cast("decimal(28,0)")).alias("delay_micros"),
-            )
-        )
-        windows = hours.withColumn("day", F.window(F.col("hour")["start"], "1 day")).selectExpr(
-            "stack(2, 'hour', hour.start, hour.end, 'day', day.start, day.end)"
-            " AS (window_length, window_start, window_end)",
-            "city",
-            *_WINDOW_SUMS,
+
+def _windows(increment: DataFrame) -> DataFrame:
+    delay = micros_between("scheduled_departure", "estimated_departure")
+    hours = (
+        increment.dropna(subset=["city", "collection_timestamp"])
+        .groupBy(F.window("collection_timestamp", "1 hour").alias("hour"), "city")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count(delay).alias("rows_with_delay"),
+            F.sum(delay.cast("decimal(28,0)")).alias("delay_micros"),
         )
-        totals = (F.sum(name).alias(name) for name in _WINDOW_SUMS)
-        return self._table.with_stored_neighbours(windows).groupBy(*_WINDOW_KEY).agg(*totals)
+    )
+    both = "stack(2, 'hour', hour.start, hour.end, 'day', day.start, day.end)"
+    with_days = hours.withColumn("day", F.window(F.col("hour")["start"], "1 day"))
+    return _totals(with_days.selectExpr(f"{both} AS (window_length, window_start, window_end)", "city", *_WINDOW_SUMS))
+
+
+def _totals(windows: DataFrame) -> DataFrame:
+    return windows.groupBy(*_WINDOW_KEY).agg(*(F.sum(name).alias(name) for name in _WINDOW_SUMS))

@@ -28,12 +28,12 @@ def start(writer: DataStreamWriter, folder: Folder, interval: str | None) -> Str
 
 
 def keep_updated(
-    table: DailyTable, stream: DataFrame, changed_days: Callable[[DataFrame], DataFrame], interval: str | None
+    table: DailyTable, stream: DataFrame, changes: Callable[[DataFrame], DataFrame], interval: str | None
 ) -> StreamingQuery:
-    """Apply each increment once: ``changed_days`` maps it to the whole new content of the days that it affects."""
+    """Apply each increment once: ``changes`` maps it to the rows that are appended to ``table``."""
 
     def apply(increment: DataFrame, number: int) -> None:
         if not table.includes(number):
-            table.replace_days(changed_days(increment), number)
+            table.append(changes(increment), number)
 
     return start(stream.writeStream.foreachBatch(apply), table.folder, interval)

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from delaylens.operators.lookup import broadcast_if_small
 from delaylens.operators.reshape import stack
 from delaylens.plans.dataset import attach_weather
 from delaylens.plans.observations import best_board_rows, select_observations
 from delaylens.schemas import ANALYSIS_DATASET, DELAY, DEPARTURE_SNAPSHOTS, JOURNEY_KEY, MEASURES
 from delaylens.storage.folders import Folder
 from delaylens.storage.scratch import materialize
-from delaylens.streaming.tables import days_served_by, days_serving, journey_table, on_days
+from delaylens.streaming.tables import days_serving, matched_table, operating_day, served_by
 from delaylens.streaming.weather import LiveReadings
 
 HISTORY = {"first_delivery": "int", "last_changed_delivery": "int"}
@@ -34,29 +35,25 @@ class LiveDataset:
 
     def __init__(self, spark: SparkSession, path: str):
         folder = Folder(spark, path)
-        self._dataset = journey_table(folder / "dataset", {**ANALYSIS_DATASET, **HISTORY})
+        self._dataset = matched_table(folder / "dataset", {**ANALYSIS_DATASET, **HISTORY}, operating_day(), JOURNEY_KEY)
         self._readings = LiveReadings(spark, (folder / "readings").path)
 
     def apply(self, delivery: int, departures: DataFrame | None = None, readings: Sequence[DataFrame] = ()) -> None:
         """Merge one numbered delivery of raw board rows, candidate weather readings, or both.
 
-        Only the operating days that gain rows, or whose rows a new reading could serve, are rewritten.
+        Only the journeys that it brings, and those that one of its readings could serve, are written.
         Both merges keep the best of old and new, so a delivery that was applied before, or was
         interrupted, can simply be applied again.
         """
-        days: set[int] = set()
-        challengers = []
-        if departures is not None:
-            challengers.append(materialize(best_board_rows(departures)))
-            days |= self._dataset.days_of(*challengers)
-        if readings:
-            new_readings = self._readings.add(*readings)
-            reachable = on_days("collection_timestamp", days_served_by(new_readings))
-            days |= self._dataset.days_of(self._dataset.read().where(reachable))
-
-        observations = materialize(select_observations(_contenders(self._dataset.read(days), challengers)))
+        challengers = [] if departures is None else [materialize(best_board_rows(departures))]
+        served = [served_by(self._readings.add(*readings), self._dataset)] if readings else []
+        if not challengers and not served:
+            return
+        keys = broadcast_if_small(stack(rows.select(*JOURNEY_KEY) for rows in (*challengers, *served)))
+        stored = self._dataset.read(self._dataset.days_of(keys), keys)
+        observations = materialize(select_observations(_contenders(stored, challengers)))
         rebuilt = attach_weather(observations, self._readings.read(days_serving(observations)))
-        self._dataset.replace_days(_with_history(rebuilt, delivery))
+        self._dataset.append(_with_history(rebuilt, delivery))
 
     def read(self) -> DataFrame:
         """The dataset as of the last completed delivery."""

@@ -1,15 +1,18 @@
 """The stored tables that several incremental jobs share, and how each is divided into days."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.functions.times import micros, time_slice
+from delaylens.operators.lookup import broadcast_if_small
+from delaylens.operators.selection import best_per_key
 from delaylens.operators.small import MAX_DAYS, collect_bounded
 from delaylens.plans.dataset import MAX_WEATHER_AGE
-from delaylens.schemas import SOURCED_READING, Schema
-from delaylens.storage.daily import DailyTable
+from delaylens.schemas import Schema
+from delaylens.storage.daily import UPDATE, DailyTable
 from delaylens.storage.folders import Folder
 
 # Rows without a usable date are kept under a day that no real row has.
@@ -21,25 +24,27 @@ def utc_day(instant: Column | str) -> Column:
     return F.coalesce(time_slice(instant, timedelta(days=1)), F.lit(NO_DAY))
 
 
-def on_days(instant: str, days: set[int]) -> Column:
-    """Whether ``instant`` lies in one of the UTC ``days``. The plain lower bound lets Parquet skip older files."""
-    earliest = F.timestamp_micros(F.lit(min(days, default=0) * micros(timedelta(days=1))))
-    return (F.col(instant) >= earliest) & utc_day(instant).isin(days)
+def operating_day() -> Column:
+    """Number of a journey's operating day. That is part of the key, so a row never changes its day."""
+    return F.coalesce(F.unix_date(F.col("operating_day").try_cast("date")), F.lit(NO_DAY))
 
 
-def journey_table(folder: Folder, schema: Schema) -> DailyTable:
-    """A table of journeys, divided by operating day. That is part of the key, so a row never changes its day."""
-    return DailyTable(folder, schema, F.coalesce(F.unix_date(F.col("operating_day").try_cast("date")), F.lit(NO_DAY)))
+def matched_table(folder: Folder, schema: Schema, day: Column, key: Sequence[str]) -> DailyTable:
+    """A table of rows with weather, in which the version of a ``key`` that was written last counts."""
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return best_per_key(rows, key, [F.desc(UPDATE)])
 
-def reading_table(folder: Folder) -> DailyTable:
-    """A table of weather readings, divided by the day on which they were measured."""
-    return DailyTable(folder, SOURCED_READING, utc_day("reference_timestamp"))
+    return DailyTable(folder, schema, day, newest, span=utc_day("collection_timestamp"))
 
 
-def days_served_by(readings: DataFrame) -> set[int]:
-    """The UTC days on which a row must have been collected to match one of ``readings``."""
-    return _days_spanned(readings, F.col("reference_timestamp"), MAX_WEATHER_AGE)
+def served_by(readings: DataFrame, table: DailyTable) -> DataFrame:
+    """The stored versions of rows that one of ``readings`` might match. Only layers that reach its days are opened."""
+    days = _days_spanned(readings, F.col("reference_timestamp"), MAX_WEATHER_AGE)
+    measured = time_slice("reference_timestamp", MAX_WEATHER_AGE)
+    reach = readings.select("city", F.explode(F.array(measured, measured + 1)).alias("slice")).distinct()
+    stored = table.versions_within(days).withColumn("slice", time_slice("collection_timestamp", MAX_WEATHER_AGE))
+    return stored.join(broadcast_if_small(reach), ["city", "slice"], "left_semi")
 
 
 def days_serving(rows: DataFrame) -> set[int]:

@@ -12,9 +12,10 @@ from delaylens.storage.daily import DailyTable
 from delaylens.storage.folders import Folder
 from delaylens.storage.scratch import materialize
 from delaylens.streaming import increments
-from delaylens.streaming.tables import days_served_by, reading_table, utc_day
+from delaylens.streaming.tables import days_serving, matched_table, served_by, utc_day
 
 BOARD_COLUMNS = ("batch_id", *JOURNEY_KEY, "city", "collection_timestamp")
+_ROW_ID = "row_id"
 _MATCH_COLUMNS = (
     "weather_station_abbr",
     "reference_timestamp",
@@ -28,25 +29,22 @@ class LiveReadings:
     """The best version so far of each weather reading; a fuller one replaces a poorer, never the reverse."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = reading_table(Folder(spark, path))
+        self._table = DailyTable(Folder(spark, path), SOURCED_READING, utc_day("reference_timestamp"), best_readings)
 
     def add(self, *candidates: DataFrame) -> DataFrame:
         """Merge candidate readings, such as raw downloads, and return the best of them. A repeat changes nothing."""
         challengers = materialize(best_readings(*candidates))
-        self._table.replace_days(self._merged(challengers))
+        self._table.append(challengers)
         return challengers
 
     def follow(self, weather_snapshots: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Merge the stream ``weather_snapshots`` into the stored readings."""
-        return increments.keep_updated(self._table, snapshot_candidates(weather_snapshots), self._merged, interval)
+        return increments.keep_updated(self._table, snapshot_candidates(weather_snapshots), best_readings, interval)
 
     def read(self, days: set[int] | None = None) -> DataFrame:
         """The current readings of the given UTC days, or of all."""
         return self._table.read(days)
 
-    def _merged(self, candidates: DataFrame) -> DataFrame:
-        return best_readings(self._table.with_stored_neighbours(candidates))
-
 
 class LiveWeatherMatches:
     """Every arriving board row with the latest reading that was not in its future.
@@ -57,8 +55,8 @@ class LiveWeatherMatches:
 
     def __init__(self, spark: SparkSession, path: str):
         folder = Folder(spark, path)
-        schema = {name: ANALYSIS_DATASET[name] for name in (*BOARD_COLUMNS, *_MATCH_COLUMNS)}
-        self._matches = DailyTable(folder / "matches", schema, utc_day("collection_timestamp"))
+        schema = {_ROW_ID: "string"} | {name: ANALYSIS_DATASET[name] for name in (*BOARD_COLUMNS, *_MATCH_COLUMNS)}
+        self._matches = matched_table(folder / "matches", schema, utc_day("collection_timestamp"), [_ROW_ID])
         self._readings = LiveReadings(spark, (folder / "readings").path)
 
     def follow(
@@ -75,12 +73,12 @@ class LiveWeatherMatches:
 
     def read(self) -> DataFrame:
         """The board rows with their current matches."""
-        return self._matches.read()
+        return self._matches.read().drop(_ROW_ID)
 
     def _rematched(self, arrivals: DataFrame) -> DataFrame:
-        arrivals = materialize(arrivals)
-        new_rows = arrivals.where("is_board_row")
+        # Board rows may be exact copies of each other, so each gets an id by which it can be corrected.
+        arrivals = materialize(arrivals.withColumn(_ROW_ID, F.expr("uuid()")))
         new_readings = self._readings.add(arrivals.where("NOT is_board_row").select(*SOURCED_READING))
-        days = self._matches.days_of(new_rows) | days_served_by(new_readings)
-        rows = stack(table.select(*BOARD_COLUMNS) for table in (new_rows, self._matches.read(days)))
-        return attach_weather(rows, self._readings.read(days | {day - 1 for day in days}))
+        served = served_by(new_readings, self._matches).select(_ROW_ID, *BOARD_COLUMNS).distinct()
+        rows = materialize(served.union(arrivals.where("is_board_row").select(*served.columns)))
+        return attach_weather(rows, self._readings.read(days_serving(rows)))

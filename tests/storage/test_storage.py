@@ -1,20 +1,20 @@
 """Published results are whole or absent, and nothing that was published is ever changed."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from delaylens.operators.selection import best_per_key
 from delaylens.schemas import InputError
 from delaylens.storage import csv_files
-from delaylens.storage.daily import DailyTable
+from delaylens.storage.daily import UPDATE, DailyTable
 from delaylens.storage.folders import Folder
 from delaylens.storage.loose_files import unpack_files
 from delaylens.storage.results import ResultStore
 from delaylens.storage.scratch import materialize, new_scratch_folder, shared_folder
 from tests.builders import table
 from tests.comparing import assert_same_rows
+from tests.settings import session_settings
 
 
 def test_readers_see_the_newest_published_release(spark, out_dir):
@@ -62,40 +62,44 @@ def test_text_survives_a_csv_round_trip(spark, tmp_path):
     assert_same_rows(csv_files.read_csv_text(spark, str(tmp_path / "csv")), rows)
 
 
-def test_only_an_oversized_run_is_written_as_several_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORDS_PER_FILE", 10)
-    rows = table(spark, "batch_id string, line string", [("usual", "1"), ("usual", "2"), *[("huge", "copy")] * 200])
-    csv_files.write_csv_per_run(rows, str(tmp_path / "runs"))
-    sizes = {
-        run: [len(path.read_text().splitlines()) - 1 for path in (tmp_path / "runs").glob(f"run={run}/*.csv")]
-        for run in ("usual", "huge")
-    }
-    assert sizes["usual"] == [2]
-    assert sum(sizes["huge"]) == 200
-    assert max(sizes["huge"]) <= 10
+def test_a_snapshot_is_its_runs_folder_and_a_huge_run_is_shared_between_tasks(spark, out_dir):
+    sizes = {"usual": 2, "a/b +%é": 1, "": 1, "huge": 20_000}
+    rows = [(run, str(number)) for run, size in sizes.items() for number in range(size)]
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}):
+        csv_files.write_csv_per_run(table(spark, "batch_id string, line string", rows), out_dir)
+    parts = csv_files.read_run_files(Folder(spark, out_dir)).collect()
+    assert {run: sum(part.content.count(b"\n") - 1 for part in parts if part.batch_id == run) for run in sizes} == sizes
+    assert len(parts) > len(sizes)
 
 
 def test_files_are_never_unpacked_outside_their_folder(spark, tmp_path):
     paths = ["run/kept é.xml", "../escaped.xml", "/absolute.xml", "run/" + "x" * 256]
     files = table(spark, "file_path string, content binary", [(path, b"\x00\xff") for path in paths])
-    unpack_files(files, Folder(spark, str(tmp_path / "a folder")))
+    left_over = unpack_files(files, Folder(spark, str(tmp_path / "a folder"))).collect()
+    assert dict(left_over) == {paths[0]: None} | dict.fromkeys(paths[1:], b"\x00\xff")
     unpacked = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
     assert unpacked == {tmp_path / "a folder" / paths[0]: b"\x00\xff"}
 
 
-def test_a_daily_table_rewrites_only_the_days_that_change(spark, out_dir):
+def test_a_daily_table_changes_only_the_days_that_an_update_touches(spark, out_dir):
     def rows(*pairs):
         return table(spark, "day int, note string", pairs)
 
-    daily = DailyTable(Folder(spark, out_dir), {"day": "int", "note": "string"}, F.col("day"))
+    def newest(versions):
+        return best_per_key(versions, ["day"], [F.desc(UPDATE)])
+
+    daily = DailyTable(Folder(spark, out_dir), {"day": "int", "note": "string"}, F.col("day"), newest)
     assert daily.read().isEmpty()
-    daily.replace_days(rows((1, "kept"), (2, "old")), increment=0)
+    daily.append(rows((1, "kept"), (2, "old")), increment=0)
     untouched = daily.read({1}).inputFiles()
-    daily.replace_days(rows((2, "new"), (3, "added")), increment=1)
+    daily.append(rows((2, "new"), (3, "added")), increment=1)
     with pytest.raises(SparkRuntimeException):
-        daily.replace_days(rows((1, "lost")).withColumn("note", F.raise_error("stopped").cast("string")), increment=2)
+        daily.append(rows((1, "lost")).withColumn("note", F.raise_error("stopped").cast("string")), increment=2)
 
     assert_same_rows(daily.read(), rows((1, "kept"), (2, "new"), (3, "added")))
     assert daily.read({1}).inputFiles() == untouched
-    assert len(list(Path(out_dir).rglob("*.parquet"))) == 4
     assert [daily.includes(increment) for increment in range(3)] == [True, True, False]
+    for number in range(7):
+        daily.append(rows((2, f"take {number}")))
+        assert [row.note for row in daily.read({2}).collect()] == [f"take {number}"]
+    assert len(daily.read({2}).inputFiles()) == 2
