@@ -10,6 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from delaylens import jobs
+from delaylens.jobs.imported import analyze_imported_dataset
 from delaylens.jobs.live import LIVE_TABLES, follow_landing, merge_delivery
 from delaylens.jobs.warehouse import open_warehouse
 from delaylens.schemas import InputError
@@ -60,6 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="folder of the published results")
     run.set_defaults(action=_run)
 
+    analyze = commands.add_parser("analyze", parents=[result], help="analyse a dataset CSV without the raw inputs")
+    analyze.add_argument("source", help="the CSV file, or a folder of them")
+    analyze.add_argument("--out", required=True, help="folder of the published results")
+    analyze.set_defaults(action=_analyze)
+
     sql = commands.add_parser("sql", parents=[result], help="query the published warehouse")
     sql.add_argument("statement")
     sql.add_argument("--out", required=True, help="folder of the published results")
@@ -108,6 +114,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     _emit(job(spark, options.data, out_dir=options.out) if out_dir else job(spark, options.data), options)
 
 
+def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
+    _emit(analyze_imported_dataset(spark, options.source, options.out), options)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     open_warehouse(ResultStore(spark, options.out))
     _emit(spark.sql(options.statement), options)

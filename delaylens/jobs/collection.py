@@ -11,17 +11,15 @@ from delaylens.storage.csv_files import write_csv_per_run
 from delaylens.storage.results import ResultStore
 from delaylens.storage.scratch import materialize
 
+DEPARTURES_JOB = "departure_snapshots"
+WEATHER_JOB = "weather_snapshots"
 
-def collect_departure_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse the XML departure boards into typed rows and save them as one CSV snapshot per run.
 
-    A failed stop does not cost the run its other stops. Failed requests, and runs that yielded no
-    row and so get no snapshot, are listed beside the snapshots.
-    """
-    inputs = Inputs(spark, data_dir)
+def snapshot_departures(inputs: Inputs, store: ResultStore) -> DataFrame:
+    """Stage: publish each run's departure snapshot and what failed; return the departures."""
     parsed = materialize(boards.parse_boards(inputs["board_responses"], inputs["stops"]))
     departures = with_departure_fields(boards.board_departures(parsed))
-    with ResultStore(spark, out_dir).publish("departure_snapshots") as release:
+    with store.publish(DEPARTURES_JOB) as release:
         write_csv_per_run(departures, release.attach("snapshots").path)
         release.write_all(
             {
@@ -32,22 +30,35 @@ def collect_departure_snapshots(spark: SparkSession, data_dir: str, out_dir: str
     return departures
 
 
-def collect_weather_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reduce each station download to its latest complete reading and save one CSV snapshot per run.
-
-    Failed files, and runs that yielded no reading and so get no snapshot, are listed beside them.
-    """
-    inputs = Inputs(spark, data_dir)
+def snapshot_weather(inputs: Inputs, store: ResultStore) -> DataFrame:
+    """Stage: publish each run's weather snapshot and what failed; return the readings."""
     opened = weather_files.open_downloads(inputs["weather_files"], inputs["weather_stations"])
     downloads = collection.require_core_measures(opened)
     snapshots = materialize(collection.latest_complete_readings(downloads))
-    with ResultStore(spark, out_dir).publish("weather_snapshots") as release:
+    with store.publish(WEATHER_JOB) as release:
         write_csv_per_run(snapshots, release.attach("snapshots").path)
         failed = release.write("failed_files", collection.failed_downloads(downloads, snapshots))
         release.write("runs_without_rows", collection.runs_without_rows(failed, snapshots))
     return snapshots
 
 
+def collect_departure_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the XML departure boards into typed rows and save them as one CSV snapshot per run.
+
+    A failed stop does not cost the run its other stops. Failed requests, and runs that yielded no
+    row and so get no snapshot, are listed beside the snapshots.
+    """
+    return snapshot_departures(Inputs(spark, data_dir), ResultStore(spark, out_dir))
+
+
+def collect_weather_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reduce each station download to its latest complete reading and save one CSV snapshot per run.
+
+    Failed files, and runs that yielded no reading and so get no snapshot, are listed beside them.
+    """
+    return snapshot_weather(Inputs(spark, data_dir), ResultStore(spark, out_dir))
+
+
 def collection_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each collection run's requests, failures and productive stops, and its rows per mode and city."""
     inputs = Inputs(spark, data_dir)
@@ -90,3 +101,13 @@ def load_weather_snapshot_files(spark: SparkSession, data_dir: str, out_dir: str
     with ResultStore(spark, out_dir).publish("weather_snapshot_files") as release:
         release.write("rejected_files", snapshot_files.rejected_weather_files(files))
     return snapshot_files.weather_records(files)
+
+
+def audit_snapshot_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the unreadable and missing values that loading the snapshot files turns into nulls.
+
+    The records that hold them are published whole as ``quarantine``, in place of any earlier one.
+    """
+    faulty = snapshot_files.faulty_records(Inputs(spark, data_dir)["snapshot_files"])
+    with ResultStore(spark, out_dir).publish("snapshot_audit") as release:
+        return release.write("quarantine", faulty).selectExpr("source_file", "record_number", "inline(faults)")

@@ -32,6 +32,9 @@ TABLES = {
     "sample_coverage": exploration.sample_coverage,
 }
 
+# An imported dataset may have rows without a delay. These tables count them; the others leave them out.
+_OF_ALL_ROWS = ("overview", "column_missingness", "weather_variable_summary", "sample_balance", "sample_coverage")
+
 # Tables that are also written as NAME_wide: what gives the rows, what the columns, and what the cells.
 WIDE_FORMS = {
     "hour_mode_summary": ("hour", "transport_mode", "avg_predicted_delay_min"),
@@ -43,8 +46,9 @@ WIDE_FORMS = {
 def explore(store: ResultStore) -> DataFrame:
     """Stage: publish every descriptive table of the stored dataset; return the overview."""
     dataset = stored_dataset(store)
+    rows = dict.fromkeys(TABLES, dataset.where(f"{DELAY} IS NOT NULL")) | dict.fromkeys(_OF_ALL_ROWS, dataset)
     with store.publish(JOB) as release:
-        release.write_all({name: partial(build, dataset) for name, build in TABLES.items()})
+        release.write_all({name: partial(build, rows[name]) for name, build in TABLES.items()})
         _write_wide_forms(release)
     return release.read("overview")
 

@@ -9,7 +9,8 @@ from delaylens.plans.observations import observed_columns, select_observations
 from delaylens.plans.readings import best_readings, raw_candidates, snapshot_candidates
 from delaylens.schemas import DEPARTURE_SNAPSHOTS, InputError
 from delaylens.sources.snapshot_files import departure_records, weather_records
-from delaylens.sources.tables import has_table, read_table
+from delaylens.sources.tables import has_table, read_table, table_path
+from delaylens.storage.folders import Folder
 from delaylens.storage.scratch import materialize
 
 # The tables that can supply each kind of input.
@@ -18,6 +19,7 @@ SUPPLIERS = {
     "weather": ("weather_snapshots", "weather_files"),
     "coordinates": ("hub_coordinates",),
 }
+_DATASET_SOURCES = ("departure_snapshots", "weather_snapshots", "snapshot_files", "weather_files", "weather_stations")
 
 
 class Inputs:
@@ -42,6 +44,13 @@ class Inputs:
         if empty:
             raise InputError(f"{self.data_dir} holds no {' and no '.join(empty)}")
 
+    @cached_property
+    def source(self) -> dict:
+        """The folder and the sizes of the dataset's tables in it, by which a stored result is told to be stale."""
+        tables = {name: Folder(self.spark, table_path(self.data_dir, name)) for name in _DATASET_SOURCES}
+        sizes = {name: table.size() for name, table in tables.items() if table.exists()}
+        return {"path": Folder(self.spark, self.data_dir).qualified_path(), "bytes": sizes}
+
     @cached_property
     def observations(self) -> DataFrame:
         """One observation per journey and stop."""

@@ -21,7 +21,7 @@ JOB = "dataset"
 def integrate(inputs: Inputs, store: ResultStore) -> DataFrame:
     """Stage: publish the dataset, the merged readings and the integration report; return the dataset."""
     inputs.require_rows("departures", "weather")
-    with store.publish(JOB) as release:
+    with store.publish(JOB, inputs.source) as release:
 
         def matched() -> DataFrame:
             return dataset.attach_weather(inputs.observations, release.write("weather_readings", inputs.readings))
@@ -32,22 +32,33 @@ def integrate(inputs: Inputs, store: ResultStore) -> DataFrame:
     return stored["analysis_dataset"]
 
 
+def import_dataset(csv_path: str, store: ResultStore) -> DataFrame:
+    """Stage: publish a dataset CSV as the stored dataset. Later jobs name ``csv_path`` as their data folder."""
+    rows = read_dataset_csv(store.spark, csv_path)
+    with store.publish(JOB, Inputs(store.spark, csv_path).source) as release:
+        return release.write("analysis_dataset", rows)
+
+
 def stored_dataset(store: ResultStore) -> DataFrame:
     """The published dataset, checked for its columns."""
     return require_columns(store.read(JOB, "analysis_dataset"), ANALYSIS_DATASET, "The stored dataset")
 
 
 def store_with_dataset(spark: SparkSession, data_dir: str, out_dir: str | None) -> ResultStore:
-    """The results in ``out_dir``. The dataset is built first if none has been published there yet."""
-    store = ResultStore(spark, out_dir)
-    if store.current(JOB) is None:
-        integrate(Inputs(spark, data_dir), store)
+    """The results in ``out_dir``. The dataset is built first if none has been published there yet.
+
+    A dataset that was built from other inputs is an error, never a silent stand-in.
+    """
+    inputs, store = Inputs(spark, data_dir), ResultStore(spark, out_dir)
+    if not store.has_current(JOB, inputs.source):
+        integrate(inputs, store)
     return store
 
 
 def current_dataset(store: ResultStore, data_dir: str) -> DataFrame:
     """The dataset published in ``store`` or, if there is none, the plan that derives it from ``data_dir``."""
-    return stored_dataset(store) if store.current(JOB) else Inputs(store.spark, data_dir).dataset
+    inputs = Inputs(store.spark, data_dir)
+    return stored_dataset(store) if store.has_current(JOB, inputs.source) else inputs.dataset
 
 
 def build_analysis_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

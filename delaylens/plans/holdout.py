@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.functions.parsing import finite
-from delaylens.functions.times import day_period, local_date
+from delaylens.functions.times import calendar_fields, day_period, local_date
 from delaylens.models.features import Features
 from delaylens.operators import distribution
 from delaylens.operators.chronology import TRAIN_FRACTION, Chronology, Fold, Holdout
@@ -28,7 +28,7 @@ FOLD_FACTS = {
     "validation_last_date": "date",
 }
 
-_REQUIRED = (*JOURNEY_KEY, "batch_id", TIME, "city", "transport_mode", "hour", DELAY)
+_KEPT = (*JOURNEY_KEY, "batch_id", TIME, "city", "transport_mode", "hour", DELAY)
 
 
 def date_boundaries(observations: DataFrame) -> DataFrame:
@@ -41,17 +41,21 @@ class SplitData:
     """Observations, with or without weather, prepared for an evaluation that never looks ahead.
 
     Rows without a time or a finite delay are dropped, infinite measures become null, and the columns
-    that models and reports need are checkpointed once.
+    that models and reports need are checkpointed once. Without ``batch_id`` every cut is safe, and
+    without ``hour`` the hour of collection stands in for it.
     """
 
     def __init__(
         self, observations: DataFrame, features: Features | None = None, train_fraction: Fraction = TRAIN_FRACTION
     ):
-        present = require_columns(observations, _REQUIRED, "The dataset for modelling").columns
+        stand_ins = {"batch_id": F.lit(None).cast("string"), "hour": calendar_fields(TIME)["hour"]}
+        absent = {name: column for name, column in stand_ins.items() if name not in observations.columns}
+        observations = require_columns(observations, [TIME], "The dataset for modelling").withColumns(absent)
+        present = require_columns(observations, _KEPT, "The dataset for modelling").columns
         self.features = (features or Features()).among(present)
         self._train_fraction = train_fraction
         cleaned = {name: finite(F.col(name)) for name in (DELAY, *MEASURES) if name in present}
-        usable = observations.withColumns(cleaned).select(*dict.fromkeys([*_REQUIRED, *self.features.names]))
+        usable = observations.withColumns(cleaned).select(*dict.fromkeys([*_KEPT, *self.features.names]))
         time_groups = {DAY: local_date(TIME), "day_period": day_period(F.col("hour"))}
         self.rows = materialize(usable.withColumns(time_groups)).dropna(subset=[TIME, DELAY])
         self._chronology = Chronology(self.rows, TIME, DAY, "batch_id")

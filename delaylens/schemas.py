@@ -94,6 +94,13 @@ TABLES: Mapping[str, Schema] = {
     "events": {"event_id": "bigint", "ts": "timestamp_ntz", "user_id": "bigint", "event_type": "string"},
 }
 
+# The columns that an input table may lack: all that neither identify a row nor give its times.
+_DEPARTURE_CORE = (*JOURNEY_KEY, "city", "collection_timestamp", "scheduled_departure", "estimated_departure")
+OPTIONAL_COLUMNS = {
+    "departure_snapshots": tuple(name for name in DEPARTURE_SNAPSHOTS if name not in _DEPARTURE_CORE),
+    "weather_snapshots": ("collection_timestamp", *MEASURES),
+}
+
 
 class InputError(ValueError):
     """The input cannot support the requested job; the message says what is lacking."""

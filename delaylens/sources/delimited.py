@@ -45,20 +45,20 @@ class Dialect:
         return with_computed_once(decoded, {"header": header})
 
     def records(self, files: DataFrame, keep: Sequence[str], columns: Mapping[str, Sequence[str]]) -> DataFrame:
-        """One row per data record of the opened ``files``: ``keep``, ``record_number`` and ``columns``.
+        """Per data record of the opened ``files``: ``keep``, ``record_number``, ``columns`` and all ``fields``.
 
         ``columns`` maps each output column to the header names that it may have, best first. Its
         values are text; an absent column and an empty or missing field are null.
         """
         positions = {f"_{name}_at": _position(headers) for name, headers in columns.items()}
         numbered = F.posexplode(F.regexp_extract_all("text", F.lit(self._record), 0))
-        values = (f"nullif(get(_values, `_{name}_at`), '') AS `{name}`" for name in columns)
+        values = (f"nullif(get(fields, `_{name}_at`), '') AS `{name}`" for name in columns)
         return (
             with_computed_once(files, positions)
             .select(*keep, *positions, numbered.alias("record_number", "_record"))
             .where("record_number > 0")
-            .withColumn("_values", self._values(F.col("_record")))
-            .selectExpr(*keep, "record_number", *values)
+            .withColumn("fields", self._values(F.col("_record")))
+            .selectExpr(*keep, "record_number", *values, "fields")
         )
 
     def _values(self, record: Column) -> Column:

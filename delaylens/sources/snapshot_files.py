@@ -1,12 +1,14 @@
 """The two CSV files that a collection run leaves: its departures and its weather."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylens.functions.parsing import parsed_columns
 from delaylens.functions.times import minutes_between
 from delaylens.operators.reshape import with_computed_once
-from delaylens.schemas import DELAY, DEPARTURE_SNAPSHOTS, MEASURES, READING
+from delaylens.schemas import DELAY, DEPARTURE_SNAPSHOTS, JOURNEY_KEY, MEASURES, READING, Schema
 from delaylens.sources.delimited import Dialect, absent_from_header
 from delaylens.sources.tables import spread
 
@@ -16,6 +18,7 @@ WEATHER_FILE = r"^weather_snapshot_([^/]*)\.csv\z"
 
 _LEAD = "minutes_until_departure"
 _DEPARTURE_COLUMNS = {**DEPARTURE_SNAPSHOTS, DELAY: "double", _LEAD: "double"}
+_REQUIRED_DEPARTURE_FIELDS = (*JOURNEY_KEY, "city", "collection_timestamp", "scheduled_departure")
 _REQUIRED_WEATHER_COLUMNS = [name for name in READING if name not in MEASURES]
 
 
@@ -55,6 +58,29 @@ def rejected_weather_files(snapshot_files: DataFrame) -> DataFrame:
     return _open_weather(snapshot_files).where(F.size("missing_columns") > 0).select("source_file", "missing_columns")
 
 
+def faulty_records(snapshot_files: DataFrame) -> DataFrame:
+    """The records that loading would damage, with their ``header``, original ``fields`` and ``faults``.
+
+    A fault is a time, number or flag that is ``unreadable``, or a required field that is ``missing``.
+    """
+    departures = _faulty(_open(snapshot_files, DEPARTURE_FILE), _DEPARTURE_COLUMNS, _REQUIRED_DEPARTURE_FIELDS)
+    return departures.union(_faulty(_open(snapshot_files, WEATHER_FILE), READING, _REQUIRED_WEATHER_COLUMNS))
+
+
+def _faulty(files: DataFrame, columns: Schema, required: Sequence[str]) -> DataFrame:
+    def fault(name: str, problem: str) -> Column:
+        return F.expr(f"struct('{name}' AS column_name, '{problem}' AS problem, {name} AS raw_value)")
+
+    typed = parsed_columns(columns)
+    faults = F.array(
+        *(F.when(F.col(name).isNull(), fault(name, "missing")) for name in required),
+        *(F.when(F.col(name).isNotNull() & typed[name].isNull(), fault(name, "unreadable")) for name in typed),
+    )
+    records = DIALECT.records(files, ["source_file", "header"], {name: [name] for name in columns})
+    checked = with_computed_once(records, {"faults": F.array_compact(faults)})
+    return checked.where(F.size("faults") > 0).select("source_file", "record_number", "header", "fields", "faults")
+
+
 def _open(snapshot_files: DataFrame, pattern: str) -> DataFrame:
     return DIALECT.open(spread(snapshot_files.where(is_named(pattern)))).withColumn("source_file", F.col("file_path"))
 

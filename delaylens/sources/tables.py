@@ -5,7 +5,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylens.schemas import TABLES, require_columns
+from delaylens.operators.small import small_table
+from delaylens.schemas import OPTIONAL_COLUMNS, TABLES, require_columns
 from delaylens.storage.folders import Folder
 
 # The input tables that hold collected files, and those that are kept by hand as lists of text.
@@ -24,11 +25,15 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table in its declared columns and types, failing if any is absent."""
-    schema = TABLES[name]
-    table = require_columns(spark.read.parquet(table_path(data_dir, name)), schema, name)
-    stored = dict(table.dtypes)
-    conversions = {column: F.col(column).cast(kind) for column, kind in schema.items() if stored[column] != kind}
+    """Read an input table in its declared columns and types. Absent optional columns are null; others fail."""
+    schema, optional = TABLES[name], OPTIONAL_COLUMNS.get(name, ())
+    table = spark.read.parquet(table_path(data_dir, name))
+    stored = dict(require_columns(table, (column for column in schema if column not in optional), name).dtypes)
+    conversions = {
+        column: (F.col(column) if column in stored else F.lit(None)).cast(kind)
+        for column, kind in schema.items()
+        if stored.get(column) != kind
+    }
     return (table.withColumns(conversions) if conversions else table).select(*schema)
 
 
@@ -39,17 +44,20 @@ def read_register(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_file_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-empty file below ``folder`` as a row shaped like ``weather_files`` and ``snapshot_files``.
+    """Every file below ``folder`` as a row shaped like ``weather_files`` and ``snapshot_files``.
 
     ``file_path`` is relative to ``folder``; ``collection_timestamp`` is when the file was written.
+    Spark's reader passes over files without bytes, so those are taken from the listing.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     prefix = re.escape(Folder(spark, folder).qualified_path())
-    return files.select(
+    filled = files.select(
         F.regexp_replace("path", f"^{prefix}/", "").alias("file_path"),
         F.col("modificationTime").alias("collection_timestamp"),
         "content",
     )
+    empty = (dict(zip(filled.columns, (*listed, b""))) for listed in Folder(spark, folder).empty_files())
+    return filled.unionByName(small_table(spark, empty, TABLES["weather_files"]))
 
 
 def spread(documents: DataFrame) -> DataFrame:
