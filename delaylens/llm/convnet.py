@@ -26,20 +26,23 @@ _PRIOR_TEXTS = 10
 class NetworkShape:
     """The network's size, which does not depend on the corpus: 8 MB by default."""
 
-    buckets: int = 2**18
-    dimensions: int = 8
+    buckets: int = 2**19
+    dimensions: int = 4
+    stem_bytes: tuple[int, ...] = (4, 6)
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
 
 
 def encode(texts: pa.Array, shape: NetworkShape) -> list[np.ndarray]:
-    """Per text, two embedding rows for each word, so that two words hardly ever share both.
+    """Per text, each word's embedding rows: one for the word, and one for each length of stem.
 
+    Inflections thus learn from each other, and unrelated words hardly ever share all rows.
     Row 0 is the zero vector. It pads both ends, so every word passes every tap of every filter.
     """
     words = Words(texts)
-    rows = 1 + words.hashes().view(np.uint32).reshape(-1, 2) % np.uint32(shape.buckets - 1)
-    padding = np.zeros((max(shape.widths), 2), np.uint32)
+    hashes = np.column_stack([words.hashes(length).astype(np.uint32) for length in (None, *shape.stem_bytes)])
+    rows = 1 + hashes % np.uint32(shape.buckets - 1)
+    padding = np.zeros((max(shape.widths), rows.shape[1]), np.uint32)
     return [np.concatenate((padding, text, padding)) for text in np.split(rows, words.offsets[1:-1])]
 
 
@@ -92,10 +95,10 @@ class ConvNet:
         }
         at_word = (at_peak[:, :, None] * self.kernel).reshape(-1, self.shape.dimensions)
         touched = rows[peak_at[:, :, None] + np.arange(self.span)].ravel()
-        return dense, touched[touched > 0], np.repeat(at_word, 2, axis=0)[touched > 0]
+        return dense, touched[touched > 0], np.repeat(at_word, rows.shape[1], axis=0)[touched > 0]
 
     def _windows(self, rows: np.ndarray) -> np.ndarray:
-        vectors = self.embeddings.take(rows[:, 0], axis=0) + self.embeddings.take(rows[:, 1], axis=0)
+        vectors = sum(self.embeddings.take(column, axis=0) for column in rows.T)
         width = self.shape.dimensions
         return np.ascontiguousarray(sliding_window_view(vectors.ravel(), self.span * width)[::width])
 

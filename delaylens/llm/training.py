@@ -22,13 +22,16 @@ def labelled_sample(
 
     Documents are drawn in the order of their ids' hashes, whatever the layout of the tables; one
     that no longer fits is passed over. Labels other than 0 and 1, null ids and empty texts teach
-    nothing. An id counts once, and with label 1 if its labels disagree.
+    nothing. An id counts once, and with label 1 if its labels disagree. Of equal texts only the first
+    counts, so that none is both trained and calibrated on.
     """
     known = require_columns(labels, ("doc_id", label), "labels").where(named(label).cast("int").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max(named(label).cast("int")).alias("label"))
-    sizes = ids_and_bytes(docs).groupBy("doc_id").agg(F.max(F.octet_length("data")).alias("size")).where("size > 0")
+    content = F.struct(F.octet_length("data").alias("size"), F.xxhash64("data").alias("hash"))
+    contents = ids_and_bytes(docs).groupBy("doc_id").agg(F.max(content).alias("content")).where("content.size > 0")
+    firsts = contents.join(known, "doc_id").groupBy("content").agg(F.min(F.struct("doc_id", "label")).alias("first"))
     chosen, room = [], max_bytes
-    for row in sizes.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").take(max_rows):
+    for row in firsts.select("first.*", "content.size").orderBy(F.xxhash64("doc_id"), "doc_id").take(max_rows):
         if row["size"] <= room:
             room -= row["size"]
             chosen.append({"doc_id": row["doc_id"], "label": row["label"], "draw": len(chosen)})

@@ -34,11 +34,13 @@ class Words:
         """The bytes of these words."""
         return as_binaries(self._data, np.append(self._edges, len(self._data))).take(2 * numbers)
 
-    def hashes(self) -> np.ndarray:
-        """A hash of each word's length, first eight and last eight bytes. Equal words have equal hashes."""
+    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
+        """A hash of the length, first eight and last eight bytes of each word, or of its first ``max_bytes``."""
         starts, ends = self._edges[::2], self._edges[1::2]
+        if max_bytes:
+            ends = np.minimum(ends, starts + max_bytes)
         lengths = (ends - starts).astype(np.uint64)
         unused_bits = 64 - 8 * np.minimum(lengths, 8)
         view = eight_bytes(self._data)
         head, tail = view[starts] << unused_bits, view[np.maximum(starts, ends - 8)] << unused_bits
-        return mix(mix(head) + tail + lengths * GOLDEN)
+        return mix(mix(head) + tail + lengths * GOLDEN + (max_bytes or 0))
