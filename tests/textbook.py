@@ -87,14 +87,14 @@ def regression_metrics(actual: Sequence[float], predicted: Sequence[float]) -> d
     }
 
 
-def silhouette(points: np.ndarray, clusters: np.ndarray) -> float:
-    """The mean silhouette, from the distances between all points."""
-    scores = []
-    for point, own in zip(points, clusters):
+def silhouette(points: np.ndarray, clusters: np.ndarray, every: int = 1) -> float:
+    """The mean silhouette of every so many points, from their distances to all points."""
+    scores, present = [], set(clusters)
+    for point, own in zip(points[::every], clusters[::every]):
         distances = np.linalg.norm(points - point, axis=1)
         companions = (clusters == own).sum() - 1
         within = distances[clusters == own].sum() / max(companions, 1)
-        nearest = min(distances[clusters == other].mean() for other in set(clusters) - {own})
+        nearest = min(distances[clusters == other].mean() for other in present - {own})
         scores.append((nearest - within) / max(nearest, within) if companions else 0.0)
     return float(np.mean(scores))
 
