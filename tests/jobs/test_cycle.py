@@ -8,15 +8,17 @@ from tests.builders import at, write_tables
 from tests.sources.test_xml import board, event
 
 TIMES = "<TimetabledTime>2025-10-06T10:10:00Z</TimetabledTime><EstimatedTime>2025-10-06T10:12:00Z</EstimatedTime>"
-LATE = event('<DestinationText><Text> A,\n"B"</Text></DestinationText>', f"<ServiceDeparture>{TIMES}</ServiceDeparture>")
-DOWNLOAD = b"reference_timestamp;tre200s0;rre150z0;ure200s0;fu3010z0;fu3010z1;prestas0\n06.10.2025 09:50;1.5;0;7;9;9;960"
+AWKWARD_DESTINATION = '<DestinationText><Text> A,\n"B"</Text></DestinationText>'
+LATE = event(AWKWARD_DESTINATION, f"<ServiceDeparture>{TIMES}</ServiceDeparture>")
+DOWNLOAD = b"reference_timestamp;tre200s0;rre150z0;ure200s0;fu3010z0\n06.10.2025 09:50;1.5;0;70;9"
 
 
 def collected(folder, responses):
     usual = {"station_id": "S1", "collection_timestamp": at("10:00"), "http_status": 200}
+    boards = [usual | dict(request_id=number, batch_id=run, body=body) for number, (run, body) in enumerate(responses)]
     return write_tables(
         folder,
-        board_responses=[usual | dict(request_id=n, batch_id=run, body=body) for n, (run, body) in enumerate(responses)],
+        board_responses=boards,
         stops=[dict(station_id="S1", city="Aldon", station_type="rail", station_name="Central")],
         weather_stations=[dict(weather_station_abbr="ALD", city="Aldon", weather_station_name="Hill")],
         weather_files=[
