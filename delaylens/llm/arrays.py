@@ -1,6 +1,6 @@
 """Moving between Arrow batches and flat NumPy arrays inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -75,8 +75,16 @@ def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """For every position, the eight bytes from there on as a little-endian number; zeros follow the data."""
-    padded = np.concatenate((data, np.zeros(8, np.uint8)))
-    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    return joined([data], len(data))[1]
+
+
+def joined(pieces: Iterable[bytes | np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``pieces``, of ``size`` bytes in all, end to end, and their :func:`eight_bytes`; both share one buffer."""
+    padded, end = np.zeros(size + 8, np.uint8), 0
+    for piece in pieces:
+        padded[end : end + len(piece)] = np.frombuffer(piece, np.uint8)
+        end += len(piece)
+    return padded[:size], np.ndarray(size + 1, "<u8", padded, strides=(1,))
 
 
 def mix(numbers: np.ndarray) -> np.ndarray:

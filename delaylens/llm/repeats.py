@@ -18,11 +18,14 @@ Hashes only route. A collision costs a little work and never changes a result.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,9 +35,8 @@ from delaylens.llm.arrays import (
     GOLDEN,
     as_binaries,
     as_lists,
-    eight_bytes,
-    flat_bytes,
     flat_values,
+    joined,
     list_lengths,
     mix,
     offsets_of,
@@ -46,22 +48,24 @@ from delaylens.llm.documents import ids_and_bytes, named, utf8
 from delaylens.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 
 MIN_BYTES = 50
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 16 * 2**20
 HOT_ANCHOR = 2**14
 
-_BLOCKS_PER_COUNTING_BUCKET = 2
-_SORTING_BUCKETS_PER_BLOCK = 8
-_WINDOWS_SORTED_AT_ONCE = 2**18
+# Buckets are few, so that the messages to them are full. Each is sorted in lanes, so that memory stays small.
+_LANES = 64
+_WINDOWS_SORTED_AT_ONCE = 2**17
 _WINNOWING_STEP = 2**15
 _LAST_ID = 2**63 - 1
 _REPEATS = -1
 
 # Every message row carries all that one task has for one other task, as lists of equal length.
+# The bytes of its segments lie end to end, compressed.
 _ADDRESS = {"bucket": pa.int32(), "block": pa.int32()}
 _RUNS = {"start": pa.list_(pa.int32()), "windows": pa.list_(pa.int32()), "same_as": pa.list_(pa.int32())}
 _COUNTS = pa.schema({**_ADDRESS, "anchor": pa.list_(pa.int32()), "count": pa.list_(pa.int32())})
 _SHARED = pa.schema({"block": pa.int32(), "anchor": pa.list_(pa.int64()), "hot": pa.list_(pa.bool_())})
-_SEGMENTS = pa.schema({**_ADDRESS, **_RUNS, "doc_id": pa.list_(pa.int64()), "data": pa.list_(pa.binary())})
+_CONTENTS = {"doc_id": pa.list_(pa.int64()), "lane": pa.list_(pa.int8()), "data": pa.binary()}
+_SEGMENTS = pa.schema({**_ADDRESS, **_RUNS, **_CONTENTS})
 _VERDICTS = pa.schema({"block": pa.int32(), **_RUNS})
 _CUT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -133,11 +137,12 @@ class _Block:
     """A block's documents end to end, in an order that every step and every retry arrives at."""
 
     def __init__(self, docs: pa.Table):
-        self.docs = docs.sort_by([("doc_id", "ascending"), ("data", "ascending")])
         self.number = docs["block"][0].as_py()
-        self.doc_ids = self.docs["doc_id"].to_numpy()
-        self.data, self.offsets = flat_bytes(self.docs["data"].combine_chunks())
-        self.view = eight_bytes(self.data)
+        self.order = pc.sort_indices(docs, [("doc_id", "ascending"), ("data", "ascending")]).to_numpy()
+        self.doc_ids = docs["doc_id"].to_numpy()[self.order]
+        texts = docs["data"]
+        self.offsets = offsets_of(pc.binary_length(texts).to_numpy()[self.order])
+        self.data, self.view = joined((texts[row].as_py() for row in self.order), self.offsets[-1])
 
     def doc_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, "right") - 1
@@ -149,28 +154,31 @@ class _Block:
         return hashes
 
     def segments(self, min_bytes: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each segment's first window, number of windows and anchor: a counting bucket above 32 bits of hash."""
+        """Each segment's first window, number of windows and anchor: its bucket above 32 bits of hash."""
+        n_windows = len(self.data) - min_bytes + 1
+        steps = pairwise([*range(0, n_windows, _WINNOWING_STEP), n_windows])
+        parts = [self._winnow(first, stop, min_bytes, buckets) for first, stop in steps]
+        return tuple(map(np.concatenate, zip(*parts))) if parts else (np.empty(0, np.int64),) * 3
+
+    def _winnow(self, first: int, stop: int, min_bytes: int, buckets: int) -> tuple[np.ndarray, ...]:
+        """A window's anchor is the one whose first bytes hash lowest, the leftmost on a tie."""
         anchor_bytes = min_bytes // 2
         choices = min_bytes - anchor_bytes + 1
-        n_windows = len(self.data) - min_bytes + 1
-        starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for first in range(0, n_windows, _WINNOWING_STEP):
-            heads = self.view[first : min(first + _WINNOWING_STEP, n_windows) + choices - 1]
-            priority = ((heads << 8 * max(0, 8 - anchor_bytes)) * GOLDEN >> 48).astype(np.uint32)
-            chosen = _sliding_minimum(priority << 16 | np.arange(len(heads), dtype=np.uint32), choices)
-            changes = run_offsets(chosen)[:-1]
-            starts.append(first + changes)
-            anchors.append(first + (chosen[changes] & 0xFFFF).astype(np.int64))
-        starts, anchors = np.concatenate(starts), np.concatenate(anchors)
+        heads = self.view[first : stop + choices - 1] << 8 * max(0, 8 - anchor_bytes)
+        priority = (heads * GOLDEN >> 48).astype(np.uint32)
+        chosen = _sliding_minimum(priority << 16 | np.arange(len(heads), dtype=np.uint32), choices)
+        changes = run_offsets(chosen)
+        anchors = first + (chosen[changes[:-1]] & 0xFFFF).astype(np.int64)
         doc = self.doc_at(anchors)
-        stops = np.minimum(np.append(starts, n_windows)[1:], self.offsets[doc + 1] - min_bytes + 1)
-        starts = np.maximum(starts, self.offsets[doc])
-        inside = stops > starts
+        starts = np.maximum(first + changes[:-1], self.offsets[doc])
+        windows = np.minimum(first + changes[1:], self.offsets[doc + 1] - min_bytes + 1) - starts
+        inside = windows > 0
         hashes = self.hashes(anchors[inside], anchor_bytes)
         keys = (hashes >> 32) % buckets << 32 | hashes & 0xFFFFFFFF
-        return starts[inside], (stops - starts)[inside], keys.astype(np.int64)
+        return starts[inside].astype(np.int32), windows[inside].astype(np.int32), keys.astype(np.int64)
 
 
+@dataclass(frozen=True)
 class _Steps:
     """What the tasks of the five steps do.
 
@@ -178,14 +186,14 @@ class _Steps:
     run at ``same_as`` in the same document.
     """
 
-    def __init__(self, min_bytes: int, n_blocks: int, hot_anchor: int, whole_characters: bool):
-        self.min_bytes, self.hot_anchor, self.whole_characters = min_bytes, hot_anchor, whole_characters
-        self.counting_buckets = ceil(n_blocks / _BLOCKS_PER_COUNTING_BUCKET)
-        self.sorting_buckets = n_blocks * _SORTING_BUCKETS_PER_BLOCK
+    min_bytes: int
+    buckets: int
+    hot_anchor: int
+    whole_characters: bool
 
     def count_anchors(self, docs: pa.Table) -> pa.Table:
         block = _Block(docs)
-        anchors, counts = np.unique(block.segments(self.min_bytes, self.counting_buckets)[2], return_counts=True)
+        anchors, counts = np.unique(block.segments(self.min_bytes, self.buckets)[2], return_counts=True)
         return _messages(_COUNTS, anchors >> 32, block.number, anchor=anchors.astype(np.int32), count=counts)
 
     def find_shared_anchors(self, counts: pa.Table) -> pa.Table:
@@ -198,7 +206,7 @@ class _Steps:
 
     def judge_block(self, docs: pa.Table, shared: pa.Table) -> pa.Table:
         block = _Block(docs)
-        starts, windows, anchors = block.segments(self.min_bytes, self.counting_buckets)
+        starts, windows, anchors = block.segments(self.min_bytes, self.buckets)
         shared_anchors = flat_values(shared["anchor"])
         wanted = np.flatnonzero(_is_in(anchors, shared_anchors))
         wanted = wanted[np.argsort(anchors[wanted])]
@@ -220,7 +228,7 @@ class _Steps:
             route = np.repeat(mix(anchors[part].astype(np.uint64)), windows[part])[is_open]
             route[hot] = block.hashes(at[hot], self.min_bytes)
             first, lengths = _consecutive(at, route)
-            unsettled.append((route[first] % self.sorting_buckets, at[first], lengths))
+            unsettled.append((route[first], at[first], lengths))
         if unsettled:
             settled.append(self._segments_to_buckets(block, *map(np.concatenate, zip(*unsettled))))
         return pa.concat_tables(settled)
@@ -228,18 +236,25 @@ class _Steps:
     def judge_bucket(self, mail: pa.Table) -> pa.Table:
         passing_through = mail.filter(mail["data"].is_null()).select(_VERDICTS.names).cast(_VERDICTS)
         segments = mail.filter(mail["data"].is_valid())
-        data, offsets = flat_bytes(pc.list_flatten(segments["data"].combine_chunks()))
-        windows = flat_values(segments["windows"])
-        order, common = sort_suffixes(eight_bytes(data), ranges(offsets[:-1], windows), self.min_bytes)
-        doc_ids = np.repeat(flat_values(segments["doc_id"]), windows)
-        repeats = np.empty(len(order), bool)
-        repeats[order] = longest_previous_factors(common, doc_ids[order], self.min_bytes) > 0
-
-        at = ranges(flat_values(segments["start"]), windows)[repeats]
-        senders = np.repeat(np.repeat(segments["block"].to_numpy(), list_lengths(segments["start"])), windows)[repeats]
-        first, lengths = _consecutive(at, senders)
-        same_as = np.full(len(first), _REPEATS)
-        verdicts = _messages(_VERDICTS, senders[first], start=at[first], windows=lengths, same_as=same_as)
+        starts, windows, doc_ids, lanes = (flat_values(segments[x]) for x in ("start", "windows", "doc_id", "lane"))
+        senders = np.repeat(segments["block"].to_numpy(), list_lengths(segments["start"]))
+        offsets = offsets_of(windows + self.min_bytes - 1)
+        inflate = zstandard.ZstdDecompressor().decompress
+        _, view = joined((inflate(packed.as_py()) for packed in segments["data"]), offsets[-1])
+
+        def repeating_runs(lane: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            segment = np.repeat(lane, windows[lane])
+            order, common = sort_suffixes(view, ranges(offsets[lane], windows[lane]), self.min_bytes)
+            repeats = np.empty(len(order), bool)
+            repeats[order] = longest_previous_factors(common, doc_ids[segment[order]], self.min_bytes) > 0
+            at, sender = ranges(starts[lane], windows[lane])[repeats], senders[segment[repeats]]
+            first, lengths = _consecutive(at, sender)
+            return sender[first], at[first], lengths
+
+        by_lane = np.argsort(lanes, kind="stable")
+        runs = map(repeating_runs, np.split(by_lane, run_offsets(lanes[by_lane])[1:-1]))
+        to, at, lengths = map(np.concatenate, zip(*runs))
+        verdicts = _messages(_VERDICTS, to, start=at, windows=lengths, same_as=np.full(len(to), _REPEATS))
         return pa.concat_tables([passing_through, verdicts])
 
     def cut(self, docs: pa.Table, verdicts: pa.Table) -> pa.Table:
@@ -264,7 +279,7 @@ class _Steps:
         spans = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])
         return pa.table(
             {
-                "row": block.docs["row"],
+                "row": docs["row"].take(block.order),
                 "n_bytes": np.diff(block.offsets),
                 "spans": as_lists(spans, first_span),
                 "kept": as_binaries(kept, block.offsets - offsets_of(ends - starts)[first_span]),
@@ -286,12 +301,14 @@ class _Steps:
         via = np.full(len(first), block.number)
         return _messages(_SEGMENTS, via, block.number, start=at[first], windows=lengths, same_as=same_as[first])
 
-    def _segments_to_buckets(self, block: _Block, buckets: np.ndarray, at: np.ndarray, windows: np.ndarray) -> pa.Table:
-        sizes = windows + self.min_bytes - 1
-        parts = portions(sizes, _WINDOWS_SORTED_AT_ONCE)
-        data = np.concatenate([block.data[ranges(at[part], sizes[part])] for part in parts] or [block.data[:0]])
-        items = {"doc_id": block.doc_ids[block.doc_at(at)], "data": as_binaries(data, offsets_of(sizes))}
-        return _messages(_SEGMENTS, buckets, block.number, start=at, windows=windows, **items)
+    def _segments_to_buckets(self, block: _Block, routes: np.ndarray, at: np.ndarray, windows: np.ndarray) -> pa.Table:
+        about = {"doc_id": block.doc_ids[block.doc_at(at)], "lane": routes // self.buckets % _LANES}
+        mail = _messages(_SEGMENTS, routes % self.buckets, block.number, start=at, windows=windows, **about)
+        at, sizes = flat_values(mail["start"]), flat_values(mail["windows"]) + self.min_bytes - 1
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        rows = pairwise(offsets_of(list_lengths(mail["start"])))
+        data = [squeeze(block.data[ranges(at[first:stop], sizes[first:stop])]) for first, stop in rows]
+        return mail.drop_columns("data").append_column("data", pa.array(data, pa.binary()))
 
 
 def _messages(schema: pa.Schema, to: np.ndarray, sender: int | None = None, **items) -> pa.Table:
