@@ -78,7 +78,8 @@ def _faulty(files: DataFrame, columns: Schema, required: Sequence[str]) -> DataF
     )
     records = DIALECT.records(files, ["source_file", "header"], {name: [name] for name in columns})
     checked = with_computed_once(records, {"faults": F.array_compact(faults)})
-    return checked.where(F.size("faults") > 0).select("source_file", "record_number", "header", "fields", "faults")
+    number = F.col("record_number").cast("bigint")
+    return checked.where(F.size("faults") > 0).select("source_file", number, "header", "fields", "faults")
 
 
 def _open(snapshot_files: DataFrame, pattern: str) -> DataFrame:
