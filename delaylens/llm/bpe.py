@@ -38,7 +38,10 @@ _IDS_DECODED_AT_ONCE = 2**20
 
 
 class Tokenizer:
-    """A vocabulary whose ids are its merge ranks. It is sent to every task, hence :data:`MAX_VOCABULARY`."""
+    """A vocabulary whose ids are its merge ranks. It is sent to every task, hence :data:`MAX_VOCABULARY`.
+
+    The pattern's character classes follow the Unicode version of the installed ``regex`` package.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([code]) not in ranks for code in range(256)):
@@ -65,7 +68,8 @@ class Tokenizer:
         def encode(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._encode(texts[part]) for part in text_portions(texts, _PORTION_BYTES)])
 
-        return encode(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
+        # Otherwise Spark would paste the call into every function that uses the ids, and encode once for each.
+        return encode.asNondeterministic()(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for; null if the list is null or holds a null or unknown id."""
