@@ -6,7 +6,7 @@ in proportion to the bytes, whether they form a million short pre-tokens or a si
 """
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +33,7 @@ from delaylens.storage.folders import Folder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY = 2**20
 
-_PORTION_BYTES = 8 * 2**20
+_PORTION_BYTES = 4 * 2**20
 _IDS_DECODED_AT_ONCE = 2**20
 
 
@@ -65,8 +65,11 @@ class Tokenizer:
         """The text's token ids. Null and empty texts have none, and no string is a special token."""
 
         @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._encode(texts[part]) for part in text_portions(texts, _PORTION_BYTES)])
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for part in text_portions(texts, _PORTION_BYTES):
+                    yield self._encode(texts[part])
+                    pa.default_memory_pool().release_unused()
 
         # Otherwise Spark would paste the call into every function that uses the ids, and encode once for each.
         return encode.asNondeterministic()(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
