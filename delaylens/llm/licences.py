@@ -168,8 +168,8 @@ def _background(docs: DataFrame, paragraph_break: str, max_documents: int, templ
     paragraphs = F.split("text", paragraph_break)
     sampled = drawn.select("draw", _words(paragraphs[F.pmod("draw", F.size(paragraphs))]).alias("words"))
     every_notice = constant([pairs for family in templates.values() for pairs in family], "array<array<string>>")
-    plain = sampled.where(_similarity(F.col("words"), every_notice) < MIN_SIMILARITY / 2)
-    return plain.orderBy("draw", "words").limit(max_documents)
+    bounded = sampled.orderBy("draw", "words").limit(max_documents)
+    return bounded.where(_similarity(F.col("words"), every_notice) < MIN_SIMILARITY / 2)
 
 
 def _vocabulary(templates: DataFrame, background: DataFrame) -> tuple[list[str], list[str]]:
@@ -205,8 +205,8 @@ def _words(text: Column) -> Column:
 
 
 def _pairs(words: Column) -> Column:
-    following = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
-    return F.array_distinct(F.array_compact(following))
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, after: F.concat(word, F.lit(" "), after))
+    return F.array_distinct(F.array_compact(pairs))
 
 
 def _grams(words: Column) -> Column:
