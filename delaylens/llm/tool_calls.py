@@ -18,6 +18,7 @@ from delaylens.llm.expressions import constant, with_value
 from delaylens.llm.json_values import canonical_json, schema_errors
 from delaylens.operators.lookup import look_up
 from delaylens.schemas import require_columns
+from delaylens.storage.scratch import materialize
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 
@@ -48,9 +49,9 @@ def format_conversations(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """
     rows = _standardised(messages)
     is_result = F.col("role").eqNullSafe("tool")
-    calls = _calls(rows.where(~is_result))
+    calls = materialize(_calls(rows.where(~is_result)))
     results = rows.where(is_result).select("conv_id", "turn", "text", F.col("tool_call_id").alias("call_id"))
-    ledger = _ledger(calls, results)
+    ledger = materialize(_ledger(calls, results))
 
     texts = rows.where(~is_result & (F.col("text").isNotNull() | (F.size("tool_calls") == 0)))
     texts = _formatted(
