@@ -99,11 +99,10 @@ class Encoding:
             *(f"{_label_sql(name, fill)} AS `{name}_label`" for name, fill in commonest.items()),
             *(f"{scaling.sql()} AS `{standardised_name(scaling.column)}`" for scaling in scalings),
         ]
-        stages = [_adding_columns(columns)]
+        stages = [adding_columns(columns)]
         if category_counts:
-            labels, places, indicators = (
-                [f"{name}_{step}" for name in category_counts] for step in ("label", "place", "indicators")
-            )
+            labels, indicators = ([f"{name}_{step}" for name in category_counts] for step in ("label", "indicators"))
+            places = list(map(place_name, category_counts))
             # Unseen values share the last position, which gets no indicator.
             stages += [
                 StringIndexer(inputCols=labels, outputCols=places, stringOrderType="alphabetAsc", handleInvalid="keep"),
@@ -130,7 +129,8 @@ class Encoding:
         """The encoded features as plain columns: one-hot positions, null if unseen, and standard scores."""
 
         def position(name: str) -> str:
-            return f"nullif(`{name}_place`, {self.category_counts[name]})" if name in self.category_counts else "NULL"
+            count = self.category_counts.get(name)
+            return f"nullif(`{place_name(name)}`, {count})" if count else "NULL"
 
         return self.pipeline.transform(rows).selectExpr(
             *keep,
@@ -139,7 +139,13 @@ class Encoding:
         )
 
 
-def _adding_columns(expressions: Sequence[str]) -> SQLTransformer:
+def place_name(column: str) -> str:
+    """Name of the column with a category's position in its vocabulary; unseen values come after the last."""
+    return f"{column}_place"
+
+
+def adding_columns(expressions: Sequence[str]) -> SQLTransformer:
+    """A stage that adds SQL ``expressions`` to the columns it is given."""
     return SQLTransformer(statement=f"SELECT {', '.join(['*', *expressions])} FROM __THIS__")
 
 
