@@ -117,13 +117,11 @@ class Encoding:
         """Whether any training row had any weather measure."""
         return any(scaling.observed for scaling in self.scalings if scaling.column in MEASURES)
 
-    def stages(self, *, with_weather: bool = True) -> list[Transformer]:
-        """The stages that turn raw columns into a ``features`` vector."""
-        inputs = [
-            *(f"{name}_indicators" for name in self.category_counts),
-            *(standardised_name(name) for name in self.features.numeric if with_weather or name not in MEASURES),
-        ]
-        return [*self.pipeline.stages, VectorAssembler(inputCols=inputs, outputCol="features")]
+    def assembler(self) -> Transformer:
+        """The stage that gathers the encoded columns into a ``features`` vector."""
+        indicators = [f"{name}_indicators" for name in self.category_counts]
+        scores = [standardised_name(name) for name in self.features.numeric]
+        return VectorAssembler(inputCols=indicators + scores, outputCol="features")
 
     def table(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The encoded features as plain columns: one-hot positions, null if unseen, and standard scores."""

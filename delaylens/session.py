@@ -23,7 +23,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 MAX_CONCURRENT_JOBS = 16
-_USUAL_CORES = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,15 +36,6 @@ def full_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def task_heap_mb(spark: SparkSession) -> float:
-    """An executor's heap, divided by the tasks that share it."""
-    context = spark.sparkContext
-    settings = context._jsc.getConf()
-    if context._jsc.isLocal():
-        return settings.getSizeAsMb("spark.driver.memory", "1g") / context.defaultParallelism
-    return settings.getSizeAsMb("spark.executor.memory", "1g") / settings.getInt("spark.executor.cores", _USUAL_CORES)
-
-
 def run_together(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Run independent Spark actions side by side and return their results by name.
 
