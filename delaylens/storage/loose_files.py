@@ -4,7 +4,6 @@ import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,15 +34,19 @@ def unpack_files(files: DataFrame, folder: Folder) -> DataFrame:
         file_system, root = fs.FileSystem.from_uri(uri)
         made = set()
         for batch in batches:
-            legal = batch.filter(batch["is_legal"])
-            for file_path, content in zip(legal["file_path"].to_pylist(), legal["content"]):
+            # Arrow's filters and conditionals would each allocate the size of all the batch's contents once more.
+            paths, left_over = batch["file_path"].to_pylist(), []
+            for file_path, content, is_legal in zip(paths, batch["content"], batch["is_legal"]):
+                left_over.append(content.as_py() if is_legal.as_py() is False else None)
+                if not is_legal.as_py():
+                    continue
                 target = f"{root}/{file_path}"
                 if (parent := posixpath.dirname(target)) not in made:
                     file_system.create_dir(parent)
                     made.add(parent)
                 with file_system.open_output_stream(target, compression=None) as stream:
                     stream.write(content.as_buffer())
-            left_over = pc.if_else(batch["is_legal"], None, batch["content"])
+            left_over = pa.array(left_over, batch["content"].type)
             yield pa.record_batch({name: left_over if name == "content" else batch[name] for name in columns})
 
     return files.withColumn("is_legal", can_unpack()).mapInArrow(write, files.schema.toNullable())

@@ -1,5 +1,6 @@
 """Published results are whole or absent, and nothing that was published is ever changed."""
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -103,3 +104,16 @@ def test_a_daily_table_changes_only_the_days_that_an_update_touches(spark, out_d
         daily.append(rows((2, f"take {number}")))
         assert [row.note for row in daily.read({2}).collect()] == [f"take {number}"]
     assert len(daily.read({2}).inputFiles()) == 2
+
+
+def test_unpacking_makes_no_copy_of_the_contents(spark, tmp_path, monkeypatch):
+    files = spark.createDataFrame([], "file_path string, content binary")
+    monkeypatch.setattr(type(files), "mapInArrow", lambda rows, task, schema: task)
+    write = unpack_files(files, Folder(spark, str(tmp_path)))
+    names, contents = [*map(str, range(40)), ".."], [bytes(100_000)] * 40 + [b"kept"]
+    batch = pa.record_batch({"file_path": names, "content": contents, "is_legal": [True] * 40 + [False]})
+    task, before = write(iter([batch])), pa.total_allocated_bytes()
+    result = next(task)
+    assert pa.total_allocated_bytes() - before < 100_000
+    assert result["content"].to_pylist() == [None] * 40 + [b"kept"]
+    assert (tmp_path / "39").read_bytes() == contents[39]
