@@ -1,5 +1,7 @@
 """Streaming jobs that involve arriving weather snapshots."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -77,7 +79,9 @@ class LiveWeatherMatches:
 
     def _rematched(self, arrivals: DataFrame) -> DataFrame:
         # Board rows may be exact copies of each other, so each gets an id by which it can be corrected.
-        arrivals = materialize(arrivals.withColumn(_ROW_ID, F.expr("uuid()")))
+        # Only its prefix is random: ids that count up compress, whereas random ones outweigh the rest of the row.
+        row_id = F.concat(F.lit(uuid.uuid4().hex[:16]), F.lpad(F.hex(F.monotonically_increasing_id()), 16, "0"))
+        arrivals = materialize(arrivals.withColumn(_ROW_ID, row_id))
         new_readings = self._readings.add(arrivals.where("NOT is_board_row").select(*SOURCED_READING))
         served = served_by(new_readings, self._matches).select(_ROW_ID, *BOARD_COLUMNS).distinct()
         rows = materialize(served.union(arrivals.where("is_board_row").select(*served.columns)))
