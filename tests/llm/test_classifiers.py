@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from delaylens.llm.convnet import ConvNet, NetworkShape, encode
 from delaylens.llm.documents import read_corpus_table
@@ -124,3 +125,30 @@ def test_gradients_match_finite_differences():
         nudge, before = 1e-6 * chance.normal(size=gradient.shape) * (gradient != 0), loss()
         getattr(network, name)[:] += nudge
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
+
+
+def test_every_labelled_text_counts_for_the_model_and_its_thresholds(spark):
+    # The "insults" are made up for the test. Each has its own language, and occurs only late in the order of hashes.
+    ids = [row.id for row in spark.range(10_400).orderBy(F.xxhash64("id")).collect()]
+    words, insults = prose(0, 300).split(), {"xx": "zorbag", "yy": "quuxwit"}
+    rows, toxic = [], {}
+    for place, key in enumerate(ids):
+        language = "en" if place < 10_000 else "xx" if place < 10_200 else "yy"
+        toxic[key] = int(language in insults and place % 2)
+        text = random.Random(key).choices(words, k=8) + [insults.get(language)] * toxic[key]
+        rows.append((key, " ".join(text), language))
+
+    def fit(partitions):
+        return fit_toxicity_model(documents(spark, rows, partitions), labels(spark, toxic.items()), block_rows=1200)
+
+    model = fit(3)
+    assert set(model.thresholds) == set(insults)
+    unseen = documents(spark, [(1, " ".join(words[:8]), "en"), (2, f"{words[0]} zorbag", "xx"), (3, "quuxwit", "yy")])
+    assert set(bag(flag_toxic(unseen, model).where("flagged"), "doc_id")) == {(2,), (3,)}
+    np.testing.assert_array_equal(fit(5).network.embeddings, model.network.embeddings)
+
+
+def test_counted_examples_calibrate_like_repeated_ones():
+    scores, toxic, counts = np.array([0.1, 0.2, 0.3, 0.4, 0.9]), np.array([0, 1, 0, 1, 1]), np.array([4, 1, 9, 2, 3])
+    for fit in (best_threshold, platt_weights):
+        assert fit(scores, toxic, counts) == pytest.approx(fit(scores.repeat(counts), toxic.repeat(counts)))
