@@ -1,5 +1,7 @@
 """Features are encoded from training rows alone, and leaking columns are refused."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -49,3 +51,12 @@ def test_the_manifest_explains_every_column(spark):
     assert set(manifest) == set(ANALYSIS_DATASET)
     assert {name for name, row in manifest.items() if row["used"]} == set(Features().names)
     assert "gives the target away" in manifest["estimated_departure"]["reason"]
+
+
+def test_the_encoding_counts_the_standard_scores_of_its_rows_filled_ones_included(spark):
+    listed = [(row, "A", None, [1.0, None, 9.0, 2.5][row % 4], row % 3, None) for row in range(9)]
+    train = table(spark, COLUMNS, listed)
+    encoding = Encoding.fit(train, FEATURES, len(listed))
+    encoded = records(encoding.table(train, keep=[]))
+    expected = Counter((name, score) for row in encoded for name, score in row.items() if name.endswith("_z"))
+    assert {(row.column, row.value): row.ties for row in encoding.score_counts.collect()} == expected
