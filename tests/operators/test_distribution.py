@@ -98,3 +98,17 @@ def test_a_constant_gets_half_a_unit_of_room(spark):
 
 def test_no_values_give_no_bins(spark):
     assert histogram(spark, [None], bins=4) == []
+
+
+@pytest.mark.parametrize("q", [0.0, 0.5, 0.9, 1.0])
+def test_the_counts_around_a_quantile_give_the_quantile_of_all_counts(rows, q):
+    def quantiles(counted):
+        return dict(counted.groupBy("name").agg(distribution.quantile(q)).collect())
+
+    expected = quantiles(distribution.value_counts(rows, "number", by=["name"]))
+    assert quantiles(distribution.counts_around(rows, "number", q, by=["name"])) == expected
+
+
+def test_few_of_many_distinct_values_are_sorted_for_one_quantile(spark):
+    errors = spark.range(1, 20_001).selectExpr("-ln(id / 20001) AS error")
+    assert distribution.counts_around(errors, "error", 0.9, by=[]).count() < 1000
